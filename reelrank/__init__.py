@@ -16,3 +16,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_udf_code_by_value() -> None:
+    """Serialise the modules whose functions run inside Python workers by value.
+
+    Executors then need only PySpark, NumPy and pandas, not this package on
+    their import path.
+    """
+    from pyspark import cloudpickle
+
+    from reelrank.functions import encoders, fuzzy
+    from reelrank.operators import vectors
+
+    for module in (encoders, fuzzy, vectors):
+        cloudpickle.register_pickle_by_value(module)
+
+
+_ship_udf_code_by_value()
