@@ -107,13 +107,30 @@ def genre_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per user: rating rows, mean, min, max and sample variance (null for one row)."""
-    return ratings.groupBy("userId").agg(
+    """Per user: rating rows, mean, min, max and sample variance (null for one row).
+
+    The variance is formed from the sums ``(n * sum(x^2) - sum(x)^2) / (n (n - 1))``:
+    star ratings are half steps, so both sums and the numerator are exact
+    and the rounded variance is not pushed across a rounding boundary by
+    accumulated error (1.1875 rounds to 1.188, not 1.187).
+    """
+    stats = ratings.groupBy("userId").agg(
         F.count(F.lit(1)).alias("moviesRated"),
-        F.round(F.avg("rating"), 3).alias("averageRatingGiven"),
+        F.avg("rating").alias("_mean"),
         F.min("rating").alias("minimumRating"),
         F.max("rating").alias("maximumRating"),
-        F.round(F.var_samp("rating"), 3).alias("ratingVariance"),
+        F.sum("rating").alias("_s1"),
+        F.sum(F.col("rating") * F.col("rating")).alias("_s2"),
+    )
+    n = F.col("moviesRated").cast("double")
+    variance = F.when(n > 1, (n * F.col("_s2") - F.col("_s1") * F.col("_s1")) / (n * (n - 1)))
+    return stats.select(
+        "userId",
+        "moviesRated",
+        F.round("_mean", 3).alias("averageRatingGiven"),
+        "minimumRating",
+        "maximumRating",
+        F.round(variance, 3).alias("ratingVariance"),
     )
 
 

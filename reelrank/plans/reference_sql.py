@@ -1,10 +1,39 @@
-"""DuckDB reference SQL for the jobs whose result plain SQL can state.
-
-Each query reads the raw tables registered as views under their own names
-(movie_catalog, movie_ratings, ...) and returns the same rows and columns
-as the Spark job of the same name.  The tests run both and compare.
-"""
+"""DuckDB reference SQL by job name, gathered from the modules beside the jobs."""
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+from reelrank.plans import batch_sql
+
+REFERENCE_SQL: dict[str, str] = {
+    "clean_movies": batch_sql.CLEAN_MOVIES_SQL,
+    "clean_ratings": batch_sql.CLEAN_RATINGS_SQL,
+    "clean_tags": batch_sql.CLEAN_TAGS_SQL,
+    "clean_links": batch_sql.CLEAN_LINKS_SQL,
+    "item_rating_stats": batch_sql.ITEM_RATING_STATS_SQL,
+    "movie_metrics": batch_sql.MOVIE_METRICS_SQL,
+    "eligible_movies": batch_sql.ELIGIBLE_MOVIES_SQL,
+    "genre_metrics": batch_sql.GENRE_METRICS_SQL,
+    "user_rating_stats": batch_sql.USER_RATING_STATS_SQL,
+    "favorite_genre": batch_sql.FAVORITE_GENRE_SQL,
+    "user_preferences": batch_sql.USER_PREFERENCES_SQL,
+    "tag_rollup": batch_sql.TAG_ROLLUP_SQL,
+    "recommendation_features": batch_sql.RECOMMENDATION_FEATURES_SQL,
+    "embedding_text": batch_sql.EMBEDDING_TEXT_SQL,
+    "popular_movies": batch_sql.POPULAR_MOVIES_SQL,
+    "top_rated_report": batch_sql.TOP_RATED_REPORT_SQL,
+    "most_rated_report": batch_sql.MOST_RATED_REPORT_SQL,
+    "genre_rating_report": batch_sql.GENRE_RATING_REPORT_SQL,
+    "user_summary": batch_sql.USER_SUMMARY_SQL,
+    "raw_profile": batch_sql.RAW_PROFILE_SQL,
+    "check_not_null": batch_sql.CHECK_NOT_NULL_SQL,
+    "check_unique_key": batch_sql.CHECK_UNIQUE_KEY_SQL,
+    "check_rating_range": batch_sql.CHECK_RATING_RANGE_SQL,
+    "check_non_blank": batch_sql.CHECK_NON_BLANK_SQL,
+    "check_schema": batch_sql.CHECK_SCHEMA_SQL,
+    "silver_quality_report": batch_sql.SILVER_QUALITY_REPORT_SQL,
+    "bronze_ingest": batch_sql.BRONZE_INGEST_SQL,
+    "silver_etl": batch_sql.SILVER_ETL_SQL,
+    "gold_build": batch_sql.GOLD_BUILD_SQL,
+    "stream_clean_ratings": batch_sql.CLEAN_RATINGS_SQL,
+    "stream_movie_metrics": batch_sql.MOVIE_METRICS_SQL,
+}
