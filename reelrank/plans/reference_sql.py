@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelrank.plans import batch_sql
+from reelrank.plans import batch_sql, serving_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "clean_movies": batch_sql.CLEAN_MOVIES_SQL,
@@ -36,4 +36,30 @@ REFERENCE_SQL: dict[str, str] = {
     "gold_build": batch_sql.GOLD_BUILD_SQL,
     "stream_clean_ratings": batch_sql.CLEAN_RATINGS_SQL,
     "stream_movie_metrics": batch_sql.MOVIE_METRICS_SQL,
+    "match_exact": serving_sql.MATCH_EXACT_SQL,
+    "match_partial": serving_sql.MATCH_PARTIAL_SQL,
+    "resolve_seed": serving_sql.RESOLVE_SEED_SQL,
+    "query_genres": serving_sql.QUERY_GENRES_SQL,
+    "interaction_matrix": serving_sql.INTERACTION_MATRIX_SQL,
+    "tfidf_weights": serving_sql.TFIDF_WEIGHTS_SQL,
+    "content_neighbors_all": serving_sql.CONTENT_NEIGHBORS_ALL_SQL,
+    "item_neighbors_all": serving_sql.ITEM_NEIGHBORS_ALL_SQL,
+    "content_recommend": serving_sql.CONTENT_RECOMMEND_SQL,
+    "collaborative_recommend": serving_sql.COLLABORATIVE_RECOMMEND_SQL,
+    "normalize_vectors": serving_sql.NORMALIZE_VECTORS_SQL,
+    "vector_store_build": serving_sql.VECTOR_STORE_BUILD_SQL,
+    "vector_search": serving_sql.VECTOR_SEARCH_SQL,
+    "semantic_recommend": serving_sql.SEMANTIC_RECOMMEND_SQL,
+    "merge_candidates": serving_sql.MERGE_CANDIDATES_SQL,
+    "normalize_scores": serving_sql.NORMALIZE_SCORES_SQL,
+    "fuse_scores": serving_sql.FUSE_SCORES_SQL,
+    "rank_candidates": serving_sql.RANK_CANDIDATES_SQL,
+    "hybrid_recommend": serving_sql.HYBRID_RECOMMEND_SQL,
+    "query_recommend": serving_sql.QUERY_RECOMMEND_SQL,
+    "recommendation_report": serving_sql.RECOMMENDATION_REPORT_SQL,
+    "explanation_prompts": serving_sql.EXPLANATION_PROMPTS_SQL,
+    "offline_evaluation": serving_sql.OFFLINE_EVALUATION_SQL,
+    "evaluation_summary": serving_sql.EVALUATION_SUMMARY_SQL,
+    "hybrid_evaluation": serving_sql.HYBRID_EVALUATION_SQL,
+    "stream_request_recommendations": serving_sql.HYBRID_RECOMMEND_SQL,
 }
