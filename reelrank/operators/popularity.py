@@ -21,19 +21,21 @@ def eligible_movies(metrics: DataFrame, minimum_votes: int = MINIMUM_VOTES) -> D
     )
 
 
-POPULAR_ORDER = [
-    F.col("weightedRating").desc(),
-    F.col("popularityScore").desc(),
-    F.col("ratingCount").desc(),
-    F.col("movieId").asc(),
-]
+def popular_order():
+    """Weighted rating, then popularity, then votes, all descending; then id."""
+    return [
+        F.col("weightedRating").desc(),
+        F.col("popularityScore").desc(),
+        F.col("ratingCount").desc(),
+        F.col("movieId").asc(),
+    ]
 
 
 def popular_movies(eligible: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Top N eligible movies by weighted rating; the reported score is the popularity."""
     if top_n < 1:
         raise ValueError("top_n must be at least 1")
-    ranked = global_top(eligible.select(*MOVIE_COLUMNS), POPULAR_ORDER, top_n)
+    ranked = global_top(eligible.select(*MOVIE_COLUMNS), popular_order(), top_n)
     return ranked.select(
         "rank",
         *MOVIE_COLUMNS,
