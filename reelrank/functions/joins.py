@@ -1,12 +1,22 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-A plain shuffle join sends every row of a key to one task.  When one key
-(a hot movie, a heavy user, a term found in every document) owns a third of
-the rows, that task does a third of the work.  ``spread_join`` splits each
-hot key of the *wide* side into several salt buckets and copies the matching
-rows of the other side to each bucket, so no task handles more than about
-``chunk_rows`` wide-side rows of one key.  Cold keys keep a single bucket and
-are not copied.
+"""Joins that stay balanced when one key produces a large share of the output.
+
+A plain shuffle join sends every row of a key to one task, and that task
+emits ``left rows x right rows`` pairs for the key.  When one key (a hot
+movie, a heavy user, a term found in every document, a common title
+length) owns a large share of the rows, its task does most of the work.
+
+``spread_join`` sizes each key by the pairs it will emit: a key whose
+``left x right`` count exceeds ``pair_budget`` is split into
+``ceil(pairs / pair_budget)`` salt buckets.  Rows of the wide side go to one
+bucket each (by a hash of ``wide_row_id``); rows of the narrow side are
+copied to every bucket of their key.  Cold keys keep a single bucket and
+are not copied.  The per-key counts are two small aggregations.
+
+The joined inputs are small in bytes but expand into many pairs, so
+adaptive execution would coalesce them into a few partitions by size.
+Both sides are therefore hash-partitioned on ``(keys, salt)`` into an
+explicit number of partitions (at least two per core of the cluster),
+which the join reuses and adaptive execution leaves as it is.
 """
 
 from __future__ import annotations
@@ -20,10 +30,14 @@ SALT = "_salt"
 _SALTS = "_salts"
 
 
-def key_salts(wide: DataFrame, keys: Sequence[str], chunk_rows: int, max_salts: int) -> DataFrame:
-    """Number of salt buckets per key: ceil(rows / chunk_rows), at most ``max_salts``."""
-    return wide.groupBy(*keys).agg(
-        F.least(F.lit(max_salts), F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows))).cast("int").alias(_SALTS)
+def key_salts(narrow: DataFrame, wide: DataFrame, keys: Sequence[str], pair_budget: int, max_salts: int) -> DataFrame:
+    """Salt buckets per key: ceil(narrow rows * wide rows / pair_budget), between 1 and ``max_salts``."""
+    n_narrow = narrow.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
+    n_wide = wide.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nw"))
+    pairs = F.col("_nl").cast("double") * F.col("_nw").cast("double")
+    return n_narrow.join(n_wide, list(keys)).select(
+        *keys,
+        F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(pairs / F.lit(float(pair_budget))))).cast("int").alias(_SALTS),
     )
 
 
@@ -32,25 +46,27 @@ def spread_join(
     wide: DataFrame,
     keys: Sequence[str],
     wide_row_id: Sequence[str],
-    chunk_rows: int = 20000,
-    max_salts: int = 512,
-    salts: DataFrame | None = None,
+    pair_budget: int = 500_000,
+    max_salts: int = 4096,
 ) -> DataFrame:
     """Inner equi-join of ``narrow`` and ``wide`` on ``keys`` with hot keys split.
 
     ``wide_row_id`` names columns that spread the wide side's rows of one key
-    over the buckets (for instance the item id).  ``salts`` may pass a
-    precomputed per-key bucket count (columns ``keys`` + ``_salts``), for
-    instance one derived from document frequencies that are already known.
-    The result has the columns of both sides (keys once) without helpers.
+    over its buckets (for instance the item id).  The result has the columns
+    of both sides (keys once) and no helper columns.
     """
-    if salts is None:
-        salts = key_salts(wide, keys, chunk_rows, max_salts)
+    salts = key_salts(narrow, wide, keys, pair_budget, max_salts)
     wide_s = wide.join(salts, list(keys)).withColumn(
         SALT, F.pmod(F.xxhash64(*[F.col(c) for c in wide_row_id]), F.col(_SALTS)).cast("int")
     )
-    narrow_s = narrow.join(salts, list(keys)).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    )
-    joined = narrow_s.drop(_SALTS).join(wide_s.drop(_SALTS), list(keys) + [SALT])
+    narrow_s = narrow.join(salts, list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    parts = expansion_partitions(narrow.sparkSession)
+    on = list(keys) + [SALT]
+    joined = narrow_s.drop(_SALTS).repartition(parts, *on).join(wide_s.drop(_SALTS).repartition(parts, *on), on)
     return joined.drop(SALT)
+
+
+def expansion_partitions(spark) -> int:
+    """Partitions for a join whose output is far larger than its input."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)

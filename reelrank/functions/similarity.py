@@ -32,8 +32,7 @@ def cosine_pairs(
     items: DataFrame,
     item: str,
     key: str,
-    chunk_rows: int = 20000,
-    salts: DataFrame | None = None,
+    pair_budget: int = 500_000,
 ) -> DataFrame:
     """Positive-overlap cosine between seed vectors and item vectors.
 
@@ -43,7 +42,7 @@ def cosine_pairs(
     """
     left = seeds.select(F.col(item).alias("seedId"), key, F.col("w").alias("w1"))
     right = items.select(F.col(item).alias("movieId"), key, F.col("w").alias("w2"))
-    joined = spread_join(left, right, [key], ["movieId"], chunk_rows=chunk_rows, salts=salts)
+    joined = spread_join(left, right, [key], ["movieId"], pair_budget=pair_budget)
     return (
         joined.where(F.col("seedId") != F.col("movieId"))
         .groupBy("seedId", "movieId")

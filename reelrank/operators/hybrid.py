@@ -15,35 +15,46 @@ request that resolves to nothing simply contributes no candidates.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import is_blank
 from reelrank.operators import collaborative, content, fusion, matching, popularity, vectors
 from reelrank.operators.metrics import MOVIE_COLUMNS
+from reelrank.sources.layers import materialize
 
 TOP_N = 10
 CANDIDATE_COLUMNS = ["requestId", "source", "position", "movieId", "score"]
 RECS_COLUMNS = ["requestId", "rank", *MOVIE_COLUMNS, "score", "source"]
 
 
-@dataclass
 class RecommenderInputs:
-    """The lazy tables a recommender run needs.
+    """The model tables a recommender run needs, each built on first use.
 
     ``metrics``: movie metrics; ``eligible``: eligible movies; ``weights``:
     TF-IDF weights of eligible movies; ``item_vectors``: unit co-rating
     vectors; ``store``: the vector table; ``query_vectors``: encoded queries.
+    Each is given either as a DataFrame or as a zero-argument function that
+    builds it; a builder runs once, when a plan first asks for the table, so
+    a job that needs only co-rating vectors never builds the TF-IDF table.
     """
 
-    metrics: DataFrame
-    eligible: DataFrame
-    weights: DataFrame
-    item_vectors: DataFrame
-    store: DataFrame | None = None
-    query_vectors: DataFrame | None = None
+    _NAMES = ("metrics", "eligible", "weights", "item_vectors", "store", "query_vectors")
+
+    def __init__(self, **tables):
+        unknown = set(tables) - set(self._NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._sources = {name: tables.get(name) for name in self._NAMES}
+        self._built: dict[str, DataFrame | None] = {}
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or name not in self._NAMES:
+            raise AttributeError(name)
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source() if callable(source) else source
+        return self._built[name]
 
 
 def _candidates(ids: DataFrame) -> DataFrame:
@@ -141,13 +152,19 @@ def query_recommend(inputs: RecommenderInputs, requests: DataFrame, top_n: int =
     return attach_movies(ranked, inputs.metrics)
 
 
-def recommend_by_title(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def recommend_by_title(
+    inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N, work_dir: str | None = None
+) -> DataFrame:
     """Route title requests: exact matches get title-mode recommendations, others suggestions.
 
-    Columns: requestId, status, rank, movieId, title, score, source.
+    The resolution feeds both branches; with ``work_dir`` it is written once
+    there and read back, so the matching cascade runs once rather than once
+    per branch.  Columns: requestId, status, rank, movieId, title, score, source.
     """
     queries = matching.typed_titles(requests)
     resolved = matching.resolve_titles(queries, inputs.eligible)
+    if work_dir is not None:
+        resolved = materialize(resolved, work_dir, "resolved_titles")
     exact_ids = resolved.where(F.col("matchType") == "exact").select("requestId")
     exact_requests = requests.join(exact_ids, "requestId", "left_semi")
     ranked = fusion.rank_candidates(title_candidates(inputs, exact_requests, top_n)).where(F.col("rank") <= top_n)

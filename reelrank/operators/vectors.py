@@ -65,10 +65,16 @@ def vector_norm(v: Column) -> Column:
 
 
 def unit_vector(v: Column, norm: Column, element_type: str = "float") -> Column:
-    """Each element divided by the norm; an all-zero vector stays all zero."""
-    return F.when(norm > 0, F.transform(v, lambda x: (x.cast("double") / norm).cast(element_type))).otherwise(
-        F.transform(v, lambda x: x.cast(element_type))
+    """Each element divided by the norm; an all-zero vector stays all zero.
+
+    The norm is repeated into an array and zipped with the vector, so it is
+    evaluated once per row; referenced inside a ``transform`` lambda it would
+    be re-evaluated for every element.
+    """
+    scaled = F.zip_with(
+        v, F.array_repeat(norm, F.size(v)), lambda x, n: (x.cast("double") / n).cast(element_type)
     )
+    return F.when(norm > 0, scaled).otherwise(F.transform(v, lambda x: x.cast(element_type)))
 
 
 def normalize_vectors(vectors: DataFrame) -> DataFrame:

@@ -28,27 +28,45 @@ TOP_N = 10
 
 
 def recommender_inputs(spark: SparkSession, data_dir: str, stop_words=None) -> RecommenderInputs:
-    """Model tables for the recommenders, built from the raw tables.
+    """Model tables for the recommenders, built from the raw tables on first use.
 
     Movie metrics, TF-IDF weights, unit co-rating vectors and the vector
-    table are written once to a fresh folder under the shared checkpoint
-    folder and read back, so every recommender plan starts from compact
-    scans (with statistics, pruning and pushdown) instead of re-deriving
-    the gold tables in each branch, and a lost executor recomputes from
-    those files rather than from the raw exports.
+    table are each written once to a fresh folder under the shared
+    checkpoint folder and read back, so recommender plans start from
+    compact scans (with statistics, pruning and pushdown) instead of
+    re-deriving the gold tables in each branch, and a lost executor
+    recomputes from those files rather than from the raw exports.
     """
     root = job_dir(spark, "model")
-    mm = materialize(movie_metrics(spark, data_dir), root, "movie_metrics")
-    elig = popularity.eligible_movies(mm)
-    docs = content.content_documents(metrics.recommendation_features(mm, silver(spark, data_dir, "tags")), elig)
-    matrix = collaborative.interaction_matrix(silver(spark, data_dir, "ratings"), elig)
+    holder: dict = {}
+
+    def mm():
+        if "mm" not in holder:
+            holder["mm"] = materialize(movie_metrics(spark, data_dir), root, "movie_metrics")
+        return holder["mm"]
+
+    def elig():
+        return popularity.eligible_movies(mm())
+
+    def weights():
+        feats = metrics.recommendation_features(mm(), silver(spark, data_dir, "tags"))
+        docs = content.content_documents(feats, elig())
+        return materialize(content.tfidf_weights(docs, stop_words), root, "tfidf_weights")
+
+    def item_vectors():
+        matrix = collaborative.interaction_matrix(silver(spark, data_dir, "ratings"), elig())
+        return materialize(collaborative.item_vectors(matrix), root, "item_vectors")
+
+    def store():
+        return materialize(vectors.vector_store(read_table(spark, data_dir, "movie_vectors"), mm()), root, "vector_store")
+
     return RecommenderInputs(
         metrics=mm,
         eligible=elig,
-        weights=materialize(content.tfidf_weights(docs, stop_words), root, "tfidf_weights"),
-        item_vectors=materialize(collaborative.item_vectors(matrix), root, "item_vectors"),
-        store=materialize(vectors.vector_store(read_table(spark, data_dir, "movie_vectors"), mm), root, "vector_store"),
-        query_vectors=read_table(spark, data_dir, "query_vectors"),
+        weights=weights,
+        item_vectors=item_vectors,
+        store=store,
+        query_vectors=lambda: read_table(spark, data_dir, "query_vectors"),
     )
 
 
@@ -178,7 +196,9 @@ def query_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hybrid.recommend_by_title(recommender_inputs(spark, data_dir), requests(spark, data_dir), TOP_N)
+    return hybrid.recommend_by_title(
+        recommender_inputs(spark, data_dir), requests(spark, data_dir), TOP_N, job_dir(spark, "titles")
+    )
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
