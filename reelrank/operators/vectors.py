@@ -108,7 +108,14 @@ def unit_queries(requests: DataFrame, query_vectors: DataFrame) -> DataFrame:
 def _block_top_k(k: int):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"requestId": [], "movieId": [], "title": [], "score": []})
+            return pd.DataFrame(
+                {
+                    "requestId": pd.Series([], dtype="int64"),
+                    "movieId": pd.Series([], dtype="int64"),
+                    "title": pd.Series([], dtype="object"),
+                    "score": pd.Series([], dtype="float64"),
+                }
+            )
         qm = np.stack(q["embedding"].to_numpy()).astype(np.float64)
         cm = np.stack(c["embedding"].to_numpy()).astype(np.float64)
         scores = qm @ cm.T

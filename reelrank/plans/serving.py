@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.context import job_dir
 from reelrank.functions.encoders import HashingEncoder, encode_column
 from reelrank.operators import (
+    approximate,
     collaborative,
     content,
     evaluation,
@@ -127,6 +128,23 @@ def item_neighbors_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.select(F.col("seedId").alias("movieId"), "rank", F.col("movieId").alias("neighborId"), "score")
 
 
+def approx_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-rating neighbours from a sampled candidate join (heavy users and hot movies thinned), scored exactly."""
+    inputs = recommender_inputs(spark, data_dir)
+    ids = inputs.eligible.select(F.col("movieId").alias("seedId"))
+    nb = approximate.sampled_neighbors(inputs.item_vectors, "userId", ids, inputs.eligible.select("movieId"), TOP_N)
+    return nb.select(F.col("seedId").alias("movieId"), "rank", F.col("movieId").alias("neighborId"), "score")
+
+
+def approx_content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content neighbours with near-universal terms left out of candidate generation, scored exactly."""
+    inputs = recommender_inputs(spark, data_dir)
+    ids = inputs.eligible.select(F.col("movieId").alias("seedId"))
+    unit = inputs.weights.select("movieId", "term", F.col("weight").alias("w"))
+    nb = approximate.approx_neighbors(unit, "term", ids, inputs.eligible.select("movieId"), TOP_N)
+    return nb.select(F.col("seedId").alias("movieId"), "rank", F.col("movieId").alias("neighborId"), "score")
+
+
 # -- vectors and semantic search -------------------------------------------------------
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +157,13 @@ def vector_search(spark: SparkSession, data_dir: str, top_k: int = TOP_N) -> Dat
     return vectors.vector_search(queries, inputs.store.select("movieId", "title", "embedding"), top_k)
 
 
+def approx_vector_search(spark: SparkSession, data_dir: str, top_k: int = TOP_N) -> DataFrame:
+    """Vector search over 8-bit quantised vectors with an exactly rescored shortlist."""
+    inputs = recommender_inputs(spark, data_dir)
+    queries = vectors.unit_queries(requests(spark, data_dir), inputs.query_vectors)
+    return approximate.quantized_vector_search(queries, inputs.store.select("movieId", "title", "embedding"), top_k)
+
+
 def query_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.query_genres(requests(spark, data_dir))
 
