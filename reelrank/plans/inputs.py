@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.context import job_dir
 from reelrank.operators import cleaning, metrics, popularity
+from reelrank.sources.layers import materialize
 from reelrank.sources.tables import read_raw, read_table
 
 
@@ -22,7 +24,14 @@ def movie_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
-    return popularity.eligible_movies(movie_metrics(spark, data_dir))
+    """Eligible movies over movie metrics written once to a fresh shared folder.
+
+    Matching and seed resolution reference the eligible titles several
+    times (salt counts and both sides of a join); reading written metrics
+    keeps the ratings aggregation from being recomputed for each reference.
+    """
+    mm = materialize(movie_metrics(spark, data_dir), job_dir(spark, "metrics"), "movie_metrics")
+    return popularity.eligible_movies(mm)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
