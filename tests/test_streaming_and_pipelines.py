@@ -86,3 +86,36 @@ def test_silver_gate_stops_before_writing_a_failing_table(spark, sf001, tmp_path
         run_silver(spark, bronze, root)
     assert os.path.isdir(os.path.join(root, "movies.parquet"))
     assert not os.path.exists(os.path.join(root, "ratings.parquet"))
+
+
+def test_request_stream_answers_each_request_once_across_restart(spark, sf001, tmp_path):
+    from reelrank.operators import hybrid
+    from reelrank.plans.serving import recommender_inputs
+    from reelrank.streaming.requests import serve_request_stream
+
+    table = pq.read_table(f"{sf001}/rec_requests.parquet")
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    landing.mkdir()
+    parts = []
+    for i, start in enumerate(range(0, table.num_rows, 120)):
+        path = staged / f"part-{i:03d}"
+        path.mkdir(parents=True)
+        pq.write_table(table.slice(start, 120), str(path / "rec_requests.parquet"))
+        parts.append(path)
+    inputs = recommender_inputs(spark, sf001)
+    schema = spark.read.parquet(f"{sf001}/rec_requests.parquet").schema
+
+    def stream():
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(str(landing)))
+
+    root = str(tmp_path / "serve")
+    os.rename(parts[0], landing / parts[0].name)
+    first = serve_request_stream(spark, stream(), inputs, root).select("requestId").distinct().count()
+    for p in parts[1:]:
+        os.rename(p, landing / p.name)
+    answers = serve_request_stream(spark, stream(), inputs, root)
+    expected = hybrid.hybrid_recommend(inputs, spark.read.parquet(f"{sf001}/rec_requests.parquet"))
+    assert 0 < first < answers.select("requestId").distinct().count()
+    assert answers.count() == answers.select("requestId", "rank").distinct().count()
+    assert rows_of(answers) == rows_of(expected)
