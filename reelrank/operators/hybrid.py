@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.context import shared_dir
 from reelrank.functions.text import is_blank
 from reelrank.operators import collaborative, content, fusion, matching, popularity, vectors
 from reelrank.operators.metrics import MOVIE_COLUMNS
@@ -106,7 +107,9 @@ def _as_candidates(rows: DataFrame, source: str) -> DataFrame:
 
 def title_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int) -> DataFrame:
     queries = matching.typed_titles(requests)
-    seeds = matching.resolve_seed(queries, inputs.eligible).select("requestId", "seedId")
+    shared_dir(requests.sparkSession)
+    # Both neighbour branches read the seeds; a reliable checkpoint resolves them once.
+    seeds = matching.resolve_seed(queries, inputs.eligible).select("requestId", "seedId").checkpoint()
     popular = popularity.popular_movies(inputs.eligible, top_n)
     return (
         _as_candidates(seed_neighbors(inputs, seeds, "content", top_n), "content")
