@@ -82,23 +82,51 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return first, np.flatnonzero(ends) + 1, np.searchsorted(first, offsets)
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of values; equal stretches give equal hashes wherever they lie."""
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power_table("base", _BASE, len(values)), out=total[1:])
+    return mix((total[ends] - total[starts]) * power_table("inverse", _INVERSE, len(values) + 1)[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal bytes give equal hashes wherever they lie."""
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power_table("base", _BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * power_table("inverse", _INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of each span of bytes."""
+    return stretch_hashes(_BYTE_VALUES[data], starts, ends)
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive values."""
-    n = len(values) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power_table("base", _BASE, len(values)), out=total[1:])
-    return mix((total[length:] - total[:n]) * power_table("inverse", _INVERSE, n))
+    first = np.arange(max(0, len(values) - length + 1))
+    return stretch_hashes(values, first, first + length)
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A fixed random 64-bit value for each byte, as input of ``run_hashes``."""
     return _BYTE_VALUES[data]
+
+
+def window_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every window of ``width`` values, in linear time."""
+    n = len(values)
+    blocks = np.full(-(-n // width) * width, np.iinfo(values.dtype).max, dtype=values.dtype)
+    blocks[:n] = values
+    blocks = blocks.reshape(-1, width)
+    left = np.minimum.accumulate(blocks, axis=1).ravel()
+    right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(right[: n - width + 1], left[width - 1 : n])
+
+
+def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join overlapping and touching spans of the same owner."""
+    if not len(owners):
+        return owners, starts, ends
+    order = np.lexsort((starts, owners))
+    owners, starts, ends = owners[order], starts[order], ends[order]
+    # Shift owners apart, so that one running maximum serves them all.
+    gap = int(ends.max()) + 2
+    rank = np.concatenate([[0], np.cumsum(owners[1:] != owners[:-1])]) * gap
+    reach = np.maximum.accumulate(ends + rank)
+    new = np.concatenate([[True], starts[1:] + rank[1:] > reach[:-1]])
+    first = np.flatnonzero(new)
+    last = np.concatenate([first[1:], [len(new)]]) - 1
+    return owners[first], starts[first], reach[last] - rank[first]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import bpe, exact, language, packing, personal_data
+from reelrank.llm import bpe, exact, fm_index, language, packing, personal_data, suffixes
 from reelrank.sources.tables import read_table
 
 
@@ -37,3 +37,13 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, addresses, card, phone and account numbers in every document."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without byte strings of 200 that occur more than once."""
+    return suffixes.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 50 words that an earlier document holds."""
+    return fm_index.remove_repeats(read_table(spark, folder, "documents"))
