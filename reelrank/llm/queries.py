@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import bpe, exact, fm_index, language, packing, personal_data, suffixes
+from reelrank.llm import bpe, exact, fm_index, language, near, packing, personal_data, suffixes
 from reelrank.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 50 words that an earlier document holds."""
     return fm_index.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return near.near_duplicates(read_table(spark, folder, "documents"))
