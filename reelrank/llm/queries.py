@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import bpe, exact, fm_index, language, near, packing, personal_data, suffixes
+from reelrank.llm import bpe, contamination, exact, fm_index, language, near, packing, personal_data, suffixes
 from reelrank.sources.tables import read_table
 
 
@@ -52,3 +52,8 @@ def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
