@@ -19,9 +19,11 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
@@ -183,12 +185,13 @@ def chunks(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[list[str]]:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with two more columns, ``_ids`` and ``_decoded``: token ids and decoded text of every text.
+    """``docs`` with two more columns: ``token_ids`` (array of int) and ``decoded``, the text that they stand for.
 
-    ``vocabulary`` is the path of a BPE file with word ends, readable on every executor.  Ids are
-    decimal and joined by one space; decoding joins the tokens by one space.  Null counts as empty,
-    and empty texts give empty strings.
+    ``vocabulary`` is the path of a BPE file with word ends, readable on every executor.  Decoding joins
+    the tokens by one space.  A null or empty text gives no ids and an empty string.  Existing columns of
+    these two names are replaced.
     """
+    docs = docs.drop("token_ids", "decoded")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary)
@@ -198,11 +201,11 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                 rows = list(encoder.encode_many(part))
                 out = batch.iloc[at : at + len(part)].copy()
                 at += len(part)
-                out["_ids"], out["_decoded"] = [r[0] for r in rows], [r[1] for r in rows]
+                out["token_ids"] = [np.array(ids.split(), dtype=np.int32) for ids, _ in rows]
+                out["decoded"] = [text for _, text in rows]
                 yield out
 
-    schema = docs.schema.add("_ids", "string").add("_decoded", "string")
-    return docs.mapInPandas(run, schema)
+    return docs.mapInPandas(run, StructType([*docs.schema, *StructType.fromDDL("token_ids array<int>, decoded string")]))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

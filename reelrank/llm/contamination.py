@@ -178,9 +178,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return texts.where(F.lit(False)).select("doc_id", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in FOUND.split(", ")[1:]])
     vectors = latent_space(texts, weights)
-    # A short item lies in few passages of a document, so its own passages start at more places.
+    # A short item lies in few passages of a document, so its own passages start at more places;
+    # of a long item, passages spread over its length are enough.
     parts = [(n, item.words[a : a + PASSAGE]) for n, item in enumerate(items)
-             for a in range(0, len(item.words), PASSAGE if len(item.words) > 2 * PASSAGE else PASSAGE // 4)
+             for a in range(0, len(item.words), max(PASSAGE, len(item.words) // 3) if len(item.words) > 2 * PASSAGE else PASSAGE // 4)
              if a == 0 or len(item.words) - a >= 3 * PASSAGE // 4]
     holds = np.zeros((len(items), BUCKETS), dtype=bool)
     for n, item in enumerate(items):

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.arrays import LOWER, byte_column, slices
 
@@ -97,12 +98,12 @@ def train(docs: DataFrame, docs_per_language: int = 1000) -> ContextTrees:
     """Fit the trees on about ``docs_per_language`` whole labelled texts of each language, chosen by a hash.
 
     Rows without language or text do not take part.  The statistics that reach the driver are bounded
-    by that sample.  Raises ValueError if no labelled text is left.
+    by that sample.  Without any labelled text there are no languages to tell apart.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return ContextTrees([], np.zeros(0), np.zeros(256, np.int64), [], [], [])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))])
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * F.element_at(share, F.col("lang")))
     counts = (sample.select("lang", "text").mapInArrow(_count_runs, "lang string, run bigint, n bigint")
@@ -165,10 +166,13 @@ def _suffix(runs: np.ndarray, size: int, before: np.ndarray, symbols: np.ndarray
 def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability (0 to 1) of that language against the others.
 
-    Only the text decides.  A null text, or one without any letter, gets ``und`` and score 0.
+    Only the text decides.  A null text, or one without any letter, gets ``und`` and score 0; so does
+    every text if ``trees`` know no language.
     Existing columns of these two names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
+    if not trees.languages:
+        return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +191,7 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             columns = [c for n, c in zip(batch.schema.names, batch.columns) if n != "_letters"]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(pred, pa.string()), pa.array(score)], names=out_names)
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")])
     out_names = schema.names
     return docs.withColumn("_letters", F.col("text").rlike(r"\p{L}")).mapInArrow(run, schema)
 

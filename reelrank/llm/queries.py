@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import bpe, contamination, exact, fm_index, language, near, packing, personal_data, suffixes
+from reelrank.llm import bpe, contamination, exact, fm_index, language, main_text, near, packing, personal_data, suffixes
 from reelrank.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_table(spark, folder, "pages"))
