@@ -35,6 +35,7 @@ MIN_SHARED = 0.6
 MIN_SHARED_WITH_ANSWER = 0.5
 ROWS_PER_BLOCK = 1024
 SLICE = 1 << 17
+WIDE_SLICE = 1 << 20
 FOUND = "doc_id bigint, item_id bigint, cosine double, shared double, answer double"
 
 
@@ -63,10 +64,27 @@ def content(words: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[n
     return words[keep], np.concatenate([[0], np.cumsum(keep)])[rows]
 
 
-def _batches_of_words(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
+def stretch_sums(vectors: np.ndarray, buckets: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the vectors of all words in each stretch of at most ``size`` words.
+
+    The last row of ``vectors`` must be zero; it fills up short stretches.
+    """
+    stops = np.append(starts[1:], len(buckets))
+    padded = np.append(buckets.astype(np.int32), np.int32(len(vectors) - 1))
+    total = vectors[padded[starts]]
+    for ahead in range(1, size):
+        total += vectors[padded[np.where(starts + ahead < stops, starts + ahead, len(buckets))]]
+    return total
+
+
+def with_zero(vectors: np.ndarray) -> np.ndarray:
+    return np.vstack([vectors, np.zeros_like(vectors[:1])])
+
+
+def _batches_of_words(batches: Iterator[pa.RecordBatch], weights: np.ndarray, size: int = SLICE) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
     for batch in batches:
         data, offsets = byte_column(batch.column("text"))
-        for a, b in slices(offsets, SLICE):
+        for a, b in slices(offsets, size):
             yield batch, a, *content(*words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]), weights)
 
 
@@ -95,15 +113,15 @@ def latent_space(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
     matrix.  The sums over all tasks determine the leading directions.
     """
     chance = np.random.default_rng(5).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
-    scaled = chance * weights[:, None].astype(np.float32)
+    scaled = with_zero(chance * weights[:, None].astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((BUCKETS, DIMENSIONS))
-        for _, _, words, rows in _batches_of_words(batches, weights):
+        for _, _, words, rows in _batches_of_words(batches, weights, WIDE_SLICE):
             if not len(words):
                 continue
             buckets, (starts, _) = bucket(words), cuts(rows, PASSAGE)
-            passages = np.add.reduceat(scaled[buckets], starts)
+            passages = stretch_sums(scaled, buckets, starts, PASSAGE)
             number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
             order = np.argsort(buckets, kind="stable")
             sorted_buckets = buckets[order]
@@ -113,16 +131,16 @@ def latent_space(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     def blocks(total: np.ndarray) -> Iterator[pa.RecordBatch]:
         for at in range(0, BUCKETS, ROWS_PER_BLOCK):
-            yield pa.RecordBatch.from_pydict({"block": [at], "sums": [total[at : at + ROWS_PER_BLOCK].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"block": [at], "sums": [total[at : at + ROWS_PER_BLOCK].astype(np.float32).tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, sums in zip(batch.column("block").to_pylist(), batch.column("sums")):
-                total[at] = total.get(at, 0) + np.frombuffer(sums.as_py())
+                total[at] = total.get(at, 0) + np.frombuffer(sums.as_py(), dtype=np.float32).astype(float)
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(total), pa.int64()), "sums": pa.array([v.tobytes() for v in total.values()], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(run, "block bigint, sums binary").repartition("block").mapInArrow(add, "block bigint, sums binary")
+    parts = docs.select("text").mapInArrow(run, "block bigint, sums binary").repartition(BUCKETS // ROWS_PER_BLOCK, "block").mapInArrow(add, "block bigint, sums binary")
     spread = np.zeros((BUCKETS, DIMENSIONS))
     for row in parts.collect():
         spread[row["block"] : row["block"] + ROWS_PER_BLOCK] = np.frombuffer(row["sums"]).reshape(-1, DIMENSIONS)
@@ -177,7 +195,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = [i for i in (Item.read(r["item_id"], r["text"], weights) for r in given) if len(i.words)]
     if not items:
         return texts.where(F.lit(False)).select("doc_id", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in FOUND.split(", ")[1:]])
-    vectors = latent_space(texts, weights)
+    vectors = with_zero(latent_space(texts, weights))
     # A short item lies in few passages of a document, so its own passages start at more places;
     # of a long item, passages spread over its length are enough.
     parts = [(n, item.words[a : a + PASSAGE]) for n, item in enumerate(items)
@@ -196,7 +214,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             found: dict[tuple[int, int], tuple] = {}
             if len(words):
                 starts, row = cuts(rows, STEP)
-                sums = np.add.reduceat(vectors[bucket(words)], starts)
+                sums = stretch_sums(vectors, bucket(words), starts, STEP)
                 passages = sums.copy()
                 for ahead in range(1, PASSAGE // STEP):
                     passages[:-ahead] += sums[ahead:] * (row[ahead:] == row[:-ahead])[:, None]
