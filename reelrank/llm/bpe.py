@@ -32,7 +32,7 @@ WORD_END = "</w>"
 PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 NOT_PLAIN = re.compile("[^\t-\r -~À-ÖØ-öø-ž]")
 CACHE_WORDS = 400_000
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 4_000_000
 MAX_PAIRS = 500_000
 NEVER = 1 << 60
 

@@ -24,6 +24,7 @@ from reelrank.llm.arrays import LOWER, byte_column, slices
 
 DEPTH = 3
 UNKNOWN = "und"
+SLICE = 1 << 18
 HELD_OUT_REMAINDER = 2
 
 
@@ -181,7 +182,7 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         for batch in batches:
             data, offsets = byte_column(batch.column("text"))
             bits = np.zeros((batch.num_rows, len(names)))
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE):
                 bits[a:b] = model.code_lengths(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             bits += model.prior
             best = bits.argmin(axis=1)
