@@ -65,20 +65,20 @@ class ContextTrees:
             contexts.append(context)
             runs.append(self.steps[k][context * width + symbol])
 
-        def cost(k: int, at: np.ndarray | slice) -> np.ndarray:
-            run = runs[k][at]
-            bits = self.bits[k][run]
-            if k:
-                new = np.flatnonzero(run == len(self.bits[k]) - 1)
-                if len(new):
-                    where = new if isinstance(at, slice) else at[new]
-                    bits[new] = self.escapes[k - 1][contexts[k - 1][where]] + cost(k - 1, where)
-            return bits
-
         total = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(cost(len(self.steps) - 1, slice(None)), axis=0, out=total[1:])
+        np.cumsum(self._bits_of(len(self.steps) - 1, np.arange(len(data)), runs, contexts), axis=0, out=total[1:])
         return total[offsets[1:]] - total[offsets[:-1]]
 
+    def _bits_of(self, k: int, at: np.ndarray, runs: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
+        """Code lengths of the bytes at the given places, predicted by contexts of k bytes or, after an escape, fewer."""
+        run = runs[k][at]
+        bits = self.bits[k][run]
+        new = np.flatnonzero(run == len(self.bits[k]) - 1) if k else ()
+        if len(new):
+            where = at[new]
+            bits[new] = self.escapes[k - 1][contexts[k - 1][where]] + self._bits_of(k - 1, where, runs, contexts)
+        return bits
+
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each run of 1 to DEPTH + 1 bytes occurs, by language.  A run is packed into a number, its length above it."""
