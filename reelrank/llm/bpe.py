@@ -31,7 +31,7 @@ WORD_END = "</w>"
 # Other texts are normalised and split by the rules in the vocabulary file, which is slower.
 PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 NOT_PLAIN = re.compile("[^\t-\r -~À-ÖØ-öø-ž]")
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 CHUNK_CHARS = 4_000_000
 MAX_PAIRS = 500_000
 NEVER = 1 << 60
@@ -201,7 +201,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                 rows = list(encoder.encode_many(part))
                 out = batch.iloc[at : at + len(part)].copy()
                 at += len(part)
-                out["token_ids"] = [np.array(ids.split(), dtype=np.int32) for ids, _ in rows]
+                out["token_ids"] = [np.fromstring(ids, dtype=np.int32, sep=" ") for ids, _ in rows]
                 out["decoded"] = [text for _, text in rows]
                 yield out
 
