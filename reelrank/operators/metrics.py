@@ -89,7 +89,7 @@ def genre_metrics(metrics: DataFrame) -> DataFrame:
     """Per genre: distinct movies and unweighted means of the movies' rounded figures."""
     exploded = metrics.where(F.col("genres").isNotNull()).select(
         "movieId",
-        F.explode(split_genres(F.col("genres"))).alias("genreName"),
+        F.explode(F.array_distinct(split_genres(F.col("genres")))).alias("genreName"),
         "averageRating",
         "weightedRating",
         "popularityScore",

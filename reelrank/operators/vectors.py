@@ -105,8 +105,22 @@ def unit_queries(requests: DataFrame, query_vectors: DataFrame) -> DataFrame:
     return qv.select("requestId", unit_vector(F.col("embedding"), norm, "double").alias("embedding"))
 
 
+def _usable(frame: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The rows whose vector has ``size`` numbers and no null, and these vectors as a matrix."""
+    frame = frame[frame["embedding"].map(lambda v: v is not None and len(v) == size)]
+    if frame.empty:
+        return frame, np.zeros((0, size))
+    matrix = np.stack(frame["embedding"].to_numpy()).astype(np.float64)
+    whole = np.isfinite(matrix).all(axis=1)
+    return frame[whole], matrix[whole]
+
+
 def _block_top_k(k: int):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        # A malformed vector drops out alone; the length that most corpus vectors have is the right one.
+        if not c.empty:
+            size = int(c["embedding"].map(len, na_action="ignore").mode().iloc[0])
+            (q, qm), (c, cm) = _usable(q, size), _usable(c, size)
         if q.empty or c.empty:
             return pd.DataFrame(
                 {
@@ -116,8 +130,6 @@ def _block_top_k(k: int):
                     "score": pd.Series([], dtype="float64"),
                 }
             )
-        qm = np.stack(q["embedding"].to_numpy()).astype(np.float64)
-        cm = np.stack(c["embedding"].to_numpy()).astype(np.float64)
         scores = qm @ cm.T
         ids = c["movieId"].to_numpy()
         kk = min(k, len(ids))

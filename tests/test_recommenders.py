@@ -46,9 +46,9 @@ def test_item_neighbors_match_dense_numpy(spark, sf001):
 
 def test_query_genre_aliases(spark):
     req = spark.createDataFrame(
-        [(1, "Funny animated movies with toys"), (2, "Romantic comedy movies"),
-         (3, "Space adventure science fiction movies"), (4, "Dark crime thriller"),
-         (5, "movies about robots taking over the world"), (6, "award winners"), (7, None)],
+        [(1, "hilarious cartoon with talking kettles, funny and animated"), (2, "a comedy that turns romantic"),
+         (3, "science fiction adventure on a comet"), (4, "thriller about a crime at sea"),
+         (5, "something with lighthouses"), (6, "rewarding stories"), (7, None)],
         "requestId long, query string",
     )
     out = {r.requestId: r.genres for r in vectors.query_genres(req).collect()}
