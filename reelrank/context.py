@@ -50,5 +50,5 @@ def stable_key(*parts: str) -> str:
     """A short, stable folder key derived from strings such as input paths."""
     import hashlib
 
-    digest = hashlib.sha1("\x1f".join(os.path.abspath(p) if "/" in p else p for p in parts).encode())
+    digest = hashlib.sha1("\x1f".join(p if "://" in p or "/" not in p else os.path.abspath(p) for p in parts).encode())
     return digest.hexdigest()[:16]

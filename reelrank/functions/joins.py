@@ -5,16 +5,18 @@ emits ``left rows x right rows`` pairs for the key.  When one key (a hot
 movie, a heavy user, a term found in every document, a common title
 length) owns a large share of the rows, its task does most of the work.
 
-``spread_join`` sizes each key by the pairs it will emit: a key whose
-``left x right`` count exceeds ``pair_budget`` is split into
-``ceil(pairs / pair_budget)`` salt buckets.  Rows of the wide side go to one
-bucket each (by a hash of ``wide_row_id``); rows of the narrow side are
-copied to every bucket of their key.  Cold keys keep a single bucket and
-are not copied.  The per-key counts are two small aggregations.
+``spread_join`` sizes each key by the pairs it will emit.  A key whose
+``left x right`` count exceeds ``pair_budget`` becomes a grid: the rows of
+each side are dealt to stretches, and each cell of the grid joins one
+stretch of the narrow side with one of the wide side.  A row is copied once
+for every stretch of the *other* side, so that a key with N rows on both sides
+costs copies in proportion to N * N / sqrt(budget), and no cell exceeds the
+budget by much however large N grows.  Cold keys keep a single cell and are
+not copied.  The per-key counts are two small aggregations.
 
 The joined inputs are small in bytes but expand into many pairs, so
 adaptive execution would coalesce them into a few partitions by size.
-Both sides are therefore hash-partitioned on ``(keys, salt)`` into an
+Both sides are therefore hash-partitioned on ``(keys, cell)`` into an
 explicit number of partitions (at least two per core of the cluster),
 which the join reuses and adaptive execution leaves as it is.
 """
@@ -26,44 +28,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-_SALTS = "_salts"
+CELL = "_cell"
+_NARROW = "_narrow_parts"
+_WIDE = "_wide_parts"
 
 
-def key_salts(narrow: DataFrame, wide: DataFrame, keys: Sequence[str], pair_budget: int, max_salts: int) -> DataFrame:
-    """Salt buckets per key: ceil(narrow rows * wide rows / pair_budget), between 1 and ``max_salts``."""
+def key_grid(narrow: DataFrame, wide: DataFrame, keys: Sequence[str], pair_budget: int) -> DataFrame:
+    """Stretches of both sides per key, such that a cell holds about ``pair_budget`` pairs at most."""
     n_narrow = narrow.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     n_wide = wide.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nw"))
     pairs = F.col("_nl").cast("double") * F.col("_nw").cast("double")
-    return n_narrow.join(n_wide, list(keys)).select(
-        *keys,
-        F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(pairs / F.lit(float(pair_budget))))).cast("int").alias(_SALTS),
+    narrow_parts = F.when(pairs <= pair_budget, 1).otherwise(F.ceil(F.col("_nl") / F.lit(float(pair_budget) ** 0.5)))
+    return (
+        n_narrow.join(n_wide, list(keys))
+        .withColumn(_NARROW, narrow_parts.cast("bigint"))
+        .withColumn(_WIDE, F.ceil(pairs / (F.lit(float(pair_budget)) * F.col(_NARROW))).cast("bigint"))
+        .select(*keys, _NARROW, _WIDE)
     )
 
 
+def _stretch(columns: Sequence[str], parts: str):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.col(parts))
+
+
+def _others(parts: str):
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
+
+
 def spread_join(
     narrow: DataFrame,
     wide: DataFrame,
     keys: Sequence[str],
     wide_row_id: Sequence[str],
     pair_budget: int = 500_000,
-    max_salts: int = 4096,
 ) -> DataFrame:
-    """Inner equi-join of ``narrow`` and ``wide`` on ``keys`` with hot keys split.
+    """Inner equi-join of ``narrow`` and ``wide`` on ``keys`` with hot keys split on both sides.
 
     ``wide_row_id`` names columns that spread the wide side's rows of one key
-    over its buckets (for instance the item id).  The result has the columns
-    of both sides (keys once) and no helper columns.
+    over its stretches (for instance the item id); the narrow side's rows are
+    spread by all their columns.  The result has the columns of both sides
+    (keys once) and no helper columns.
     """
-    salts = key_salts(narrow, wide, keys, pair_budget, max_salts)
-    wide_s = wide.join(salts, list(keys)).withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in wide_row_id]), F.col(_SALTS)).cast("int")
+    grid = key_grid(narrow, wide, keys, pair_budget)
+    narrow_s = (
+        narrow.join(grid, list(keys))
+        .select(*narrow.columns, _WIDE, _stretch(narrow.columns, _NARROW).alias("_i"), _others(_WIDE).alias("_j"))
+        .select(*narrow.columns, (F.col("_i") * F.col(_WIDE) + F.col("_j")).alias(CELL))
+    )
+    wide_s = (
+        wide.join(grid, list(keys))
+        .select(*wide.columns, _WIDE, _stretch(wide_row_id, _WIDE).alias("_j"), _others(_NARROW).alias("_i"))
+        .select(*wide.columns, (F.col("_i") * F.col(_WIDE) + F.col("_j")).alias(CELL))
     )
-    narrow_s = narrow.join(salts, list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
     parts = expansion_partitions(narrow.sparkSession)
-    on = list(keys) + [SALT]
-    joined = narrow_s.drop(_SALTS).repartition(parts, *on).join(wide_s.drop(_SALTS).repartition(parts, *on), on)
-    return joined.drop(SALT)
+    on = list(keys) + [CELL]
+    return narrow_s.repartition(parts, *on).join(wide_s.repartition(parts, *on), on).drop(CELL)
 
 
 def expansion_partitions(spark) -> int:

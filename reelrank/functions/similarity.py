@@ -63,8 +63,11 @@ def top_neighbors(
     is paired with the ``k + 1`` smallest candidate ids at score 0 (one of
     them may be the seed itself).  That id list is a one-row scalar subquery
     of bounded size, so no join against a replicated table is needed.
-    Order: score descending (rounded), then id ascending.
+    Each seed's best pairs are taken first, so that only ``k`` rows per seed
+    meet the padding.  Order: score descending (rounded), then id ascending.
     """
+    order = [score_key("score").desc(), F.col("movieId").asc()]
+    best = top_k_per_group(pairs, ["seedId"], order, k).select("seedId", "movieId", "score")
     lowest = (
         candidates.select(F.col("movieId"))
         .orderBy("movieId")
@@ -76,8 +79,8 @@ def top_neighbors(
         F.col("seedId"), F.explode(lowest).alias("movieId")
     ).where(F.col("movieId") != F.col("seedId")).withColumn("score", F.lit(0.0))
     scored = (
-        pairs.unionByName(padding)
+        best.unionByName(padding)
         .groupBy("seedId", "movieId")
         .agg(F.max("score").alias("score"))
     )
-    return top_k_per_group(scored, ["seedId"], [score_key("score").desc(), F.col("movieId").asc()], k)
+    return top_k_per_group(scored, ["seedId"], order, k)

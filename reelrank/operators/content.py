@@ -55,8 +55,11 @@ def tfidf_weights(docs: DataFrame, stop_words: Iterable[str] | None = None) -> D
     if stops:
         terms = terms.where(~F.col("term").isin(stops))
     tf = terms.groupBy("movieId", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
-    df_ = F.count(F.lit(1)).over(Window.partitionBy("term")).cast("double")
-    raw = tf.withColumn("raw", F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + df_)) + 1.0))
+    # Counted with a partial step and joined back: a template word's rows may then be split over
+    # tasks, which a window over the term would not allow.
+    spread = tf.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("df"))
+    idf = F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0
+    raw = tf.join(spread, "term").withColumn("raw", F.col("tf") * idf)
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("movieId")))
     return raw.select("movieId", "term", (F.col("raw") / norm).alias("weight"))
 

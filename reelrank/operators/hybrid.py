@@ -147,6 +147,21 @@ def hybrid_recommend(inputs: RecommenderInputs, requests: DataFrame, top_n: int
     return attach_movies(ranked, inputs.metrics)
 
 
+def related_movies(inputs: RecommenderInputs, top_n: int = TOP_N) -> DataFrame:
+    """A fused list for every eligible movie, itself left out: (movieId, rank, relatedId, score)."""
+    ids, cands = inputs.eligible.select(F.col("movieId").alias("seedId")), _candidates(inputs.eligible)
+    near = {
+        "content": content.content_neighbors(inputs.weights, ids, cands, top_n),
+        "collaborative": collaborative.item_neighbors(inputs.item_vectors, ids, cands, top_n),
+    }
+    seeds = ids.select(F.col("seedId").alias("requestId"))
+    found = _as_candidates(popular_for(seeds, popularity.popular_movies(inputs.eligible, top_n)), "popularity")
+    for source, rows in near.items():
+        found = found.unionByName(_as_candidates(rows.withColumnRenamed("seedId", "requestId"), source))
+    ranked = fusion.rank_candidates(found.where(F.col("movieId") != F.col("requestId"))).where(F.col("rank") <= top_n)
+    return ranked.select(F.col("requestId").alias("movieId"), "rank", F.col("movieId").alias("relatedId"), "score")
+
+
 def query_recommend(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Query mode only, ignoring any title: requests with a non-blank query."""
     queries = requests.where(~is_blank(F.col("query")))

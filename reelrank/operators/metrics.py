@@ -1,9 +1,9 @@
 """Gold aggregates: per-movie, per-genre and per-user metrics and content features.
 
-Global figures (the mean rating over all ratings, the largest vote count)
-are one-row aggregates attached as scalar subqueries: Spark runs them once
-and inlines the value, so no table is joined against a replicated row and
-nothing passes through the driver.
+Ratings are read once, into one count and sum per movie.  Global figures (the
+mean rating over all ratings, the largest vote count) come from that small
+table as scalar subqueries: Spark runs them once and inlines the value, so no
+table is joined against a replicated row and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.context import shared_dir
 from reelrank.functions.text import genres_text, labelled, number_text
 
 # Votes at which the Bayesian weighted rating trusts a movie's own mean and
@@ -30,29 +31,40 @@ MOVIE_COLUMNS = [
 ]
 
 
-def item_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Count and mean of each catalogue movie's ratings; unrated movies get the global mean.
+def rating_totals(ratings: DataFrame) -> DataFrame:
+    """(movieId, ratingCount, ratingSum) of every rated movie; the hot movie is reduced on the map side."""
+    return ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratingCount"), F.sum("rating").alias("ratingSum"))
+
 
-    The global mean covers every rating row, including ratings of movies
-    missing from the catalogue.  Ratings are aggregated per movie before the
-    join, so the hot movie is reduced on the map side.
+def stats_from_totals(movies: DataFrame, totals: DataFrame) -> DataFrame:
+    """Count and mean per catalogue movie from (movieId, ratingCount, ratingSum); several rows of a movie add up.
+
+    The global mean covers every rating, including ratings of movies missing from the catalogue.
     """
-    global_mean = ratings.agg(F.avg("rating")).scalar()
-    per_movie = ratings.groupBy("movieId").agg(
-        F.count(F.lit(1)).alias("_v"), F.avg("rating").alias("_r")
-    )
+    per_movie = totals.groupBy("movieId").agg(F.sum("ratingCount").alias("n"), F.sum("ratingSum").alias("s"))
+    global_mean = totals.agg(F.sum("ratingSum") / F.sum("ratingCount")).scalar()
     return (
         movies.select("movieId")
         .join(per_movie, "movieId", "left")
         .select(
             "movieId",
-            F.coalesce(F.col("_v"), F.lit(0)).cast("bigint").alias("ratingCount"),
-            F.coalesce(F.col("_r"), global_mean).alias("averageRating"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("ratingCount"),
+            F.coalesce(F.col("s") / F.col("n"), global_mean).alias("averageRating"),
             global_mean.alias("globalAverage"),
         )
     )
 
 
+def item_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Count and mean of each catalogue movie's ratings; unrated movies get the global mean.
+
+    The totals per movie are checkpointed, because the counts, the global mean and
+    the largest count all derive from them and would each read the ratings again.
+    """
+    shared_dir(ratings.sparkSession)
+    return stats_from_totals(movies, rating_totals(ratings).checkpoint())
+
+
 def weighted_rating(v, r, c, m: int = MINIMUM_VOTES_WEIGHTED):
     """v/(v+m)*R + m/(v+m)*C, or C when there are no votes."""
     v = v.cast("double")

@@ -2,20 +2,25 @@
 
 Each pipeline writes Parquet layers under a root folder, overwriting any
 earlier copy of a table, and returns a small report DataFrame.  A failure
-stops the run; tables written before it stay.
+stops the run; tables written before it stay.  The jobs over a data folder keep
+one root per folder, so that a second run replaces the tables of the first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.context import job_dir
-from reelrank.operators import cleaning, metrics, quality, vectors
+from reelrank.context import job_dir, stable_key
+from reelrank.operators import cleaning, hybrid, metrics, quality, vectors
+from reelrank.plans.serving import stored_inputs
 from reelrank.sources.layers import materialize, read_layer, write_layer
 from reelrank.sources.raw_scan import scan_source
 from reelrank.sources.tables import DATASET_ORDER, RAW_TABLES, REQUIRED_COLUMNS, read_raw, read_table, table_path
 
 
+GOLD_TABLES = ["movie_metrics", "genre_metrics", "user_preferences", "recommendation_features"]
+
+
 def run_bronze(spark: SparkSession, sources: dict[str, str], bronze_root: str, fmt: str = "parquet") -> DataFrame:
     """Land each dataset unchanged after the existence, row and column checks.
 
@@ -61,22 +66,40 @@ def run_gold(spark: SparkSession, silver: dict[str, DataFrame], gold_root: str)
     Genre metrics and content features are built from the written movie
     metrics.  Returns (tableName, rowCount) of each written table.
     """
-    written = []
     mm = materialize(metrics.movie_metrics(silver["movies"], silver["ratings"]), gold_root, "movie_metrics")
-    written.append("movie_metrics")
     write_layer(metrics.genre_metrics(mm), gold_root, "genre_metrics")
-    written.append("genre_metrics")
     write_layer(metrics.user_preferences(silver["movies"], silver["ratings"]), gold_root, "user_preferences")
-    written.append("user_preferences")
     write_layer(metrics.recommendation_features(mm, silver["tags"]), gold_root, "recommendation_features")
-    written.append("recommendation_features")
-    counts = [(name, read_layer(spark, gold_root, name).count()) for name in written]
+    counts = [(name, read_layer(spark, gold_root, name).count()) for name in GOLD_TABLES]
     return spark.createDataFrame(counts, "tableName string, rowCount bigint")
 
 
 def build_vector_table(spark: SparkSession, vectors_df: DataFrame, metrics_df: DataFrame, root: str) -> DataFrame:
     """Write the unit-vector table with movie metrics and return it as read back."""
-    return materialize(vectors.vector_store(vectors_df, metrics_df), root, "vector_store")
+    return materialize(vectors.vector_store(vectors_df, metrics_df), root, "movie_vectors")
+
+
+def run_refresh(
+    spark: SparkSession,
+    sources: dict[str, str],
+    vectors_df: DataFrame,
+    requests: DataFrame,
+    query_vectors: DataFrame,
+    root: str,
+) -> DataFrame:
+    """Rebuild every layer under ``root``, each from the one stored before it, then answer all requests from them.
+
+    Returns (layer, tableName, rowCount) of each stored table.
+    """
+    run_bronze(spark, sources, f"{root}/bronze")
+    run_silver(spark, {d: read_layer(spark, f"{root}/bronze", d) for d in DATASET_ORDER}, f"{root}/silver")
+    run_gold(spark, {d: read_layer(spark, f"{root}/silver", d) for d in ("movies", "ratings", "tags")}, f"{root}/gold")
+    build_vector_table(spark, vectors_df, read_layer(spark, f"{root}/gold", "movie_metrics"), f"{root}/vectors")
+    answers = hybrid.hybrid_recommend(stored_inputs(spark, root, query_vectors), requests)
+    write_layer(answers, f"{root}/answers", "recommendations")
+    stored = {"bronze": DATASET_ORDER, "silver": DATASET_ORDER, "gold": GOLD_TABLES, "vectors": ["movie_vectors"], "answers": ["recommendations"]}
+    counts = [(layer, name, read_layer(spark, f"{root}/{layer}", name).count()) for layer, names in stored.items() for name in names]
+    return spark.createDataFrame(counts, "layer string, tableName string, rowCount bigint")
 
 
 # -- jobs over a folder of raw tables ------------------------------------------------
@@ -84,19 +107,19 @@ def build_vector_table(spark: SparkSession, vectors_df: DataFrame, metrics_df: D
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four raw datasets as bronze tables with a profile per dataset."""
     sources = {d: table_path(data_dir, RAW_TABLES[d]) for d in DATASET_ORDER}
-    return run_bronze(spark, sources, job_dir(spark, "bronze"))
+    return run_bronze(spark, sources, job_dir(spark, "bronze", stable_key(data_dir)))
 
 
 def silver_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and gate the four datasets, writing each silver table that passes."""
     bronze = {d: read_raw(spark, data_dir, d) for d in DATASET_ORDER}
-    return run_silver(spark, bronze, job_dir(spark, "silver"))
+    return run_silver(spark, bronze, job_dir(spark, "silver", stable_key(data_dir)))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four gold tables from the cleaned datasets and report their row counts."""
     silver = {d: cleaning.CLEANERS[d](read_raw(spark, data_dir, d)) for d in ("movies", "ratings", "tags")}
-    return run_gold(spark, silver, job_dir(spark, "gold"))
+    return run_gold(spark, silver, job_dir(spark, "gold", stable_key(data_dir)))
 
 
 def vector_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +128,17 @@ def vector_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.clean_movies(read_raw(spark, data_dir, "movies")),
         cleaning.clean_ratings(read_raw(spark, data_dir, "ratings")),
     )
-    return build_vector_table(spark, read_table(spark, data_dir, "movie_vectors"), mm, job_dir(spark, "vectors"))
+    root = job_dir(spark, "vectors", stable_key(data_dir))
+    return build_vector_table(spark, read_table(spark, data_dir, "movie_vectors"), mm, root)
+
+
+def refresh_and_serve(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild all layers from the raw tables and answer every request from the stored tables."""
+    return run_refresh(
+        spark,
+        {d: table_path(data_dir, RAW_TABLES[d]) for d in DATASET_ORDER},
+        read_table(spark, data_dir, "movie_vectors"),
+        read_table(spark, data_dir, "rec_requests"),
+        read_table(spark, data_dir, "query_vectors"),
+        root or job_dir(spark, "refresh", stable_key(data_dir)),
+    )

@@ -22,7 +22,7 @@ from reelrank.operators import (
 )
 from reelrank.operators.hybrid import RecommenderInputs
 from reelrank.plans.inputs import eligible, features, movie_metrics, requests, silver
-from reelrank.sources.layers import materialize
+from reelrank.sources.layers import materialize, read_layer
 from reelrank.sources.tables import read_table
 
 TOP_N = 10
@@ -39,35 +39,53 @@ def recommender_inputs(spark: SparkSession, data_dir: str, stop_words=None) -> R
     recomputes from those files rather than from the raw exports.
     """
     root = job_dir(spark, "model")
-    holder: dict = {}
+    written: dict[str, DataFrame] = {}
+
+    def table():
+        if "metrics" not in written:
+            written["metrics"] = materialize(movie_metrics(spark, data_dir), root, "movie_metrics")
+        return written["metrics"]
+
+    return model_inputs(
+        root,
+        metrics=table,
+        features=lambda: metrics.recommendation_features(table(), silver(spark, data_dir, "tags")),
+        ratings=lambda: silver(spark, data_dir, "ratings"),
+        store=lambda: materialize(vectors.vector_store(read_table(spark, data_dir, "movie_vectors"), table()), root, "vector_store"),
+        query_vectors=lambda: read_table(spark, data_dir, "query_vectors"),
+        stop_words=stop_words,
+    )
+
+
+def stored_inputs(spark: SparkSession, root: str, query_vectors: DataFrame, stop_words=None) -> RecommenderInputs:
+    """Model tables from the silver, gold and vector layers that a refresh stored under ``root``."""
+    return model_inputs(
+        job_dir(spark, "model"),
+        metrics=lambda: read_layer(spark, f"{root}/gold", "movie_metrics"),
+        features=lambda: read_layer(spark, f"{root}/gold", "recommendation_features"),
+        ratings=lambda: read_layer(spark, f"{root}/silver", "ratings"),
+        store=lambda: read_layer(spark, f"{root}/vectors", "movie_vectors"),
+        query_vectors=query_vectors,
+        stop_words=stop_words,
+    )
 
-    def mm():
-        if "mm" not in holder:
-            holder["mm"] = materialize(movie_metrics(spark, data_dir), root, "movie_metrics")
-        return holder["mm"]
 
-    def elig():
-        return popularity.eligible_movies(mm())
+def model_inputs(work_dir: str, metrics, features, ratings, store, query_vectors, stop_words=None) -> RecommenderInputs:
+    """Derive weights and co-rating vectors from functions that give the tables; both are written to ``work_dir``."""
+
+    def eligible_now():
+        return popularity.eligible_movies(metrics())
 
     def weights():
-        feats = metrics.recommendation_features(mm(), silver(spark, data_dir, "tags"))
-        docs = content.content_documents(feats, elig())
-        return materialize(content.tfidf_weights(docs, stop_words), root, "tfidf_weights")
+        docs = content.content_documents(features(), eligible_now())
+        return materialize(content.tfidf_weights(docs, stop_words), work_dir, "tfidf_weights")
 
     def item_vectors():
-        matrix = collaborative.interaction_matrix(silver(spark, data_dir, "ratings"), elig())
-        return materialize(collaborative.item_vectors(matrix), root, "item_vectors")
-
-    def store():
-        return materialize(vectors.vector_store(read_table(spark, data_dir, "movie_vectors"), mm()), root, "vector_store")
+        matrix = collaborative.interaction_matrix(ratings(), eligible_now())
+        return materialize(collaborative.item_vectors(matrix), work_dir, "item_vectors")
 
     return RecommenderInputs(
-        metrics=mm,
-        eligible=elig,
-        weights=weights,
-        item_vectors=item_vectors,
-        store=store,
-        query_vectors=lambda: read_table(spark, data_dir, "query_vectors"),
+        metrics=metrics, eligible=eligible_now, weights=weights, item_vectors=item_vectors, store=store, query_vectors=query_vectors
     )
 
 
@@ -129,10 +147,10 @@ def item_neighbors_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Co-rating neighbours from a sampled candidate join (heavy users and hot movies thinned), scored exactly."""
+    """Co-rating neighbours whose candidates leave out most pairs of heavy users, scored exactly."""
     inputs = recommender_inputs(spark, data_dir)
     ids = inputs.eligible.select(F.col("movieId").alias("seedId"))
-    nb = approximate.sampled_neighbors(inputs.item_vectors, "userId", ids, inputs.eligible.select("movieId"), TOP_N)
+    nb = approximate.pruned_neighbors(inputs.item_vectors, "userId", ids, inputs.eligible.select("movieId"), TOP_N)
     return nb.select(F.col("seedId").alias("movieId"), "rank", F.col("movieId").alias("neighborId"), "score")
 
 
@@ -145,6 +163,11 @@ def approx_content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.select(F.col("seedId").alias("movieId"), "rank", F.col("movieId").alias("neighborId"), "score")
 
 
+def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A "more like this" list for every eligible movie, from content, co-ratings and popularity."""
+    return hybrid.related_movies(recommender_inputs(spark, data_dir), TOP_N)
+
+
 # -- vectors and semantic search -------------------------------------------------------
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

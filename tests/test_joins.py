@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reelrank.functions.joins import expansion_partitions, key_salts, spread_join
+from reelrank.functions.joins import expansion_partitions, key_grid, spread_join
 
 from .helpers import rows_of
 
@@ -24,10 +24,14 @@ def test_spread_join_equals_plain_join_under_heavy_salting(spark):
         assert rows_of(salted) == rows_of(plain)
 
 
-def test_hot_key_gets_more_buckets(spark):
+def test_cells_of_a_hot_key_stay_within_the_pair_budget(spark):
     left, right = _skewed(spark)
-    salts = {r.k: r._salts for r in key_salts(left, right, ["k"], pair_budget=1000, max_salts=64).collect()}
-    assert salts[0] == 64 and max(v for k, v in salts.items() if k != 0) < 64
+    counts = {side: {r.k: r["count"] for r in df.groupBy("k").count().collect()} for side, df in (("l", left), ("r", right))}
+    for budget in (10, 1000):
+        for row in key_grid(left, right, ["k"], budget).collect():
+            pairs, cells = counts["l"][row.k] * counts["r"][row.k], row._narrow_parts * row._wide_parts
+            assert pairs / cells <= budget
+            assert cells == 1 or pairs > budget
 
 
 def test_expanding_join_uses_explicit_partitions(spark):

@@ -26,3 +26,17 @@ def test_top_k_uses_partial_window_limit(spark, sf001):
 
 def test_popular_list_uses_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(serving.popular_movies(spark, sf001))
+
+
+def _rating_scans(df):
+    """How often a plan scans the ratings, its subqueries included."""
+    return _plan(df).count("movie_ratings.parquet")
+
+
+def test_quality_rules_share_one_scan(spark, sf001):
+    assert _rating_scans(batch.silver_quality_report(spark, sf001)) == 1
+
+
+def test_movie_metrics_derive_global_figures_from_the_totals(spark, sf001):
+    for job in (batch.movie_metrics_job, batch.item_rating_stats):
+        assert _rating_scans(job(spark, sf001)) == 0
