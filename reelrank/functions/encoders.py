@@ -1,108 +1,35 @@
-"""Text encoders run on executors through an iterator pandas UDF.
+"""Lexical text vectors by signed feature hashing.
 
-An encoder is any object with ``encode(list[str]) -> np.ndarray`` of shape
-``(n, dim)``.  It is built once per Python worker from a picklable factory,
-so model weights are loaded once per executor process, never per row or
-per batch.
-
-``HashingEncoder`` is a deterministic lexical encoder (signed feature
-hashing of word tokens, L2-normalised).  It needs no model files; it
-measures shared words, not meaning.  ``OnnxSentenceEncoder`` runs an
-exported sentence-transformer (mean pooling, unit length) from a folder
-holding ``model.onnx`` and ``tokenizer.json``.
+The vectors measure shared words, not meaning, and need no model files.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-EMBEDDING_DIM = 384
-_WORD = re.compile(r"\w+", re.UNICODE)
-
-
-class HashingEncoder:
-    """Signed feature hashing of lower-cased word tokens into ``dim`` values."""
-
-    def __init__(self, dim: int = EMBEDDING_DIM, seed: int = 17):
-        import xxhash
-
-        self.dim = dim
-        self.seed = seed
-        self._hash = xxhash.xxh64_intdigest
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), self.dim), dtype=np.float32)
-        for i, text in enumerate(texts):
-            if not text:
-                continue
-            for token in _WORD.findall(text.lower()):
-                h = self._hash(token, seed=self.seed)
-                out[i, h % self.dim] += 1.0 if (h >> 63) & 1 else -1.0
-        norms = np.linalg.norm(out, axis=1, keepdims=True)
-        np.divide(out, norms, out=out, where=norms > 0)
-        return out
-
-
-class OnnxSentenceEncoder:
-    """Sentence encoder from an exported transformer: mean pooling, unit length."""
-
-    def __init__(self, model_dir: str, max_tokens: int = 256):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
-        self.tokenizer.enable_truncation(max_length=max_tokens)
-        self.tokenizer.enable_padding()
-        self.session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx")
-        self.inputs = {i.name for i in self.session.get_inputs()}
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        enc = self.tokenizer.encode_batch(texts)
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        hidden = self.session.run(None, feed)[0]
-        weights = mask[..., None].astype(np.float32)
-        pooled = (hidden * weights).sum(axis=1) / np.clip(weights.sum(axis=1), 1e-9, None)
-        norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-        return (pooled / np.clip(norms, 1e-12, None)).astype(np.float32)
-
-
-def _worker_encoders() -> dict:
-    """Per-process encoder cache that survives across tasks of a reused Python worker."""
-    import sys
-    import types
-
-    holder = sys.modules.get("_reelrank_encoder_cache")
-    if holder is None:
-        holder = types.ModuleType("_reelrank_encoder_cache")
-        holder.encoders = {}
-        sys.modules[holder.__name__] = holder
-    return holder.encoders
-
-
-def encode_column(text: Column, factory: Callable[[], object] = HashingEncoder) -> Column:
-    """Encode a string column into ``array<float>`` with an encoder built once per worker."""
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = _worker_encoders()
-        key = repr(factory)
-        if key not in cache:
-            cache[key] = factory()
-        encoder = cache[key]
-        for batch in batches:
-            texts = batch.fillna("").astype(str).tolist()
-            vectors = encoder.encode(texts)
-            yield pd.Series(list(vectors))
 
-    return encode(text)
+VECTOR_SIZE = 384
+WORD = r"[\p{L}\p{N}_]+"
+
+
+def lexical_vector(text: Column, size: int = VECTOR_SIZE) -> Column:
+    """Unit-length ``array<float>``: each word adds 1 or -1 to the slot that its hash picks.
+
+    A text without words, or a null text, gives zeros.
+    """
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    slots = F.transform(hashes, lambda h: F.when(h < 0, -1 - F.pmod(h, F.lit(size))).otherwise(F.pmod(h, F.lit(size))))
+    sums = F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)),
+        lambda i: F.size(F.filter(slots, lambda s: s == i)) - F.size(F.filter(slots, lambda s: s == -1 - i)),
+    )
+    # One-element arrays make Spark evaluate the sums and the norm once per text.
+    scaled = F.transform(
+        F.array(sums),
+        lambda v: F.transform(
+            F.array(F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))),
+            lambda norm: F.transform(v, lambda x: F.coalesce(F.try_divide(x.cast("double"), norm), F.lit(0.0)).cast("float")),
+        ),
+    )
+    return scaled[0][0]

@@ -8,14 +8,16 @@ one root per folder, so that a second run replaces the tables of the first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.context import job_dir, stable_key
 from reelrank.operators import cleaning, hybrid, metrics, quality, vectors
 from reelrank.plans.serving import stored_inputs
 from reelrank.sources.layers import materialize, read_layer, write_layer
-from reelrank.sources.raw_scan import scan_source
-from reelrank.sources.tables import DATASET_ORDER, RAW_TABLES, REQUIRED_COLUMNS, read_raw, read_table, table_path
+from reelrank.sources.raw_scan import scan_csv_export, scan_source
+from reelrank.sources.tables import DATASET_ORDER, RAW_TABLES, RAW_TYPES, REQUIRED_COLUMNS, read_raw, read_table, table_path
 
 
 GOLD_TABLES = ["movie_metrics", "genre_metrics", "user_preferences", "recommendation_features"]
@@ -32,10 +34,20 @@ def run_bronze(spark: SparkSession, sources: dict[str, str], bronze_root: str, f
         df = scan_source(spark, sources[dataset], REQUIRED_COLUMNS[dataset], fmt)
         landed = materialize(df, bronze_root, dataset)
         profiles.append(quality.dataset_profile(landed, dataset))
-    out = profiles[0]
-    for p in profiles[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def run_csv_ingest(spark: SparkSession, sources: dict[str, str], bronze_root: str) -> DataFrame:
+    """Land CSV exports of the four datasets as typed bronze tables and profile every column.
+
+    ``sources`` maps dataset names to a CSV file or a folder of them.  The first dataset without
+    files, rows or one of its columns stops the run.
+    """
+    profiles = [
+        quality.column_profile(materialize(scan_csv_export(spark, sources[d], RAW_TYPES[d]), bronze_root, d), d)
+        for d in DATASET_ORDER
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def run_silver(spark: SparkSession, bronze: dict[str, DataFrame], silver_root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.context import job_dir
-from reelrank.functions.encoders import HashingEncoder, encode_column
+from reelrank.functions.encoders import lexical_vector
 from reelrank.operators import (
     approximate,
     collaborative,
@@ -196,16 +196,16 @@ def semantic_recommend(spark: SparkSession, data_dir: str, top_k: int = 30) -> D
     return hybrid.semantic_for(inputs, requests(spark, data_dir), top_k)
 
 
-def embed_movie_texts(spark: SparkSession, data_dir: str, encoder_factory=HashingEncoder) -> DataFrame:
-    """Encode every movie's embedding text (default encoder: lexical feature hashing)."""
+def embed_movie_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lexical hashing vector of every movie's embedding text."""
     texts = metrics.embedding_text(movie_metrics(spark, data_dir))
-    return texts.select("movieId", encode_column(F.col("combinedText"), encoder_factory).alias("embedding"))
+    return texts.select("movieId", lexical_vector(F.col("combinedText")).alias("embedding"))
 
 
-def embed_query_texts(spark: SparkSession, data_dir: str, encoder_factory=HashingEncoder) -> DataFrame:
-    """Encode every non-blank request query with the same encoder as the movies."""
+def embed_query_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lexical hashing vector of every non-blank request query, comparable with those of the movies."""
     texts = vectors.query_texts(requests(spark, data_dir))
-    return texts.select("requestId", encode_column(F.col("query"), encoder_factory).alias("embedding"))
+    return texts.select("requestId", lexical_vector(F.col("query")).alias("embedding"))
 
 
 # -- fusion on logged candidates ------------------------------------------------------

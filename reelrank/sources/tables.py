@@ -25,6 +25,14 @@ REQUIRED_COLUMNS = {
     "links": ["movieId", "imdbId", "tmdbId"],
 }
 
+# Column types of each raw dataset, for exports that carry none.
+RAW_TYPES = {
+    "movies": {"movieId": "bigint", "title": "string", "genres": "string"},
+    "ratings": {"userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"},
+    "tags": {"userId": "bigint", "movieId": "bigint", "tag": "string", "timestamp": "bigint"},
+    "links": {"movieId": "bigint", "imdbId": "bigint", "tmdbId": "double"},
+}
+
 DATASET_ORDER = ["movies", "ratings", "tags", "links"]
 
 
