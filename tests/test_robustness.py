@@ -37,4 +37,20 @@ def test_stream_reads_part_files_and_ignores_the_time_zone(spark, tmp_path):
             ratings.run_stream(ratings.raw_stream(spark, str(tmp_path), "movie_ratings"), ratings.RatingUpsert(silver), f"{tmp_path}/state-{turn}")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert spark.read.parquet(silver).count() == 3
+    assert ratings.current_ratings(spark.read.parquet(silver)).count() == 3
+
+
+def test_late_and_repeated_rows_rewrite_nothing(spark, tmp_path):
+    schema, (changes, totals) = "userId long, movieId long, rating double, timestamp long", (f"{tmp_path}/changes", f"{tmp_path}/totals")
+    upsert = ratings.RatingUpsert(changes, totals)
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in (tmp_path / "changes").rglob("*.parquet")}
+    upsert(spark.createDataFrame([(1, 1, 3.0, 951868800), (2, 1, 4.0, 1700000000)], schema), 0)
+    before = files()
+    late = spark.createDataFrame([(1, 1, 5.0, 951868800), (2, 1, 2.0, 1700000000), (3, 2, 1.0, 951868801)], schema)
+    for _ in range(2):
+        upsert(late, 1)
+    assert before.items() <= files().items()
+    rows = ratings.current_ratings(spark.read.parquet(changes)).select("userId", "rating").collect()
+    assert sorted(map(tuple, rows)) == [(1, 5.0), (2, 4.0), (3, 1.0)]
+    sums = spark.read.parquet(totals).groupBy("movieId").sum("ratingCount", "ratingSum").collect()
+    assert sorted(map(tuple, sums)) == [(1, 2, 9.0), (2, 1, 1.0)]
