@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.operators import cleaning, metrics, quality, reports
+from reelrank.operators import metrics, quality, reports
 from reelrank.plans.inputs import movie_metrics, silver
 from reelrank.sources.tables import DATASET_ORDER, read_raw
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import cleaning, metrics
 from reelrank.plans.pipelines import run_bronze, run_silver
 from reelrank.operators.quality import QualityError
-from reelrank.streaming.ratings import raw_stream, stream_gold_metrics, stream_silver_ratings
+from reelrank.streaming.ratings import stream_gold_metrics, stream_silver_ratings
 
 from .helpers import rows_of
 
