@@ -20,6 +20,8 @@ OTHER_TAGS = frozenset("nav header footer aside form button fieldset".split())
 CONTENT_WORDS = frozenset("article content entry main post story text".split())
 OTHER_WORDS = frozenset("ad ads advert banner breadcrumb comment comments cookie footer header login menu nav newsletter notice "
                         "popup promo related share sidebar social sponsor subscribe widget".split())
+FEATURES = ("own text", "text", "link share", "text per tag", "share of parent", "mean sibling", "siblings of the same tag", "text before",
+            "links before", "text after", "links after", "depth", "content words", "other words")
 # Elements that end when one of the same kind begins.
 SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
@@ -86,36 +88,61 @@ def parse(page: str) -> list[Block]:
     return blocks
 
 
+def _text_sizes(blocks: list[Block]) -> list[int]:
+    """Size of the text in each block and everything within it."""
+    size = [b.own for b in blocks]
+    for i in range(len(blocks) - 1, 0, -1):
+        size[blocks[i].parent] += size[i]
+    return size
+
+
 def is_content(blocks: list[Block]) -> list[int]:
-    """For each block 1 if the page's own markup calls it content, -1 if something else, 0 if it says nothing."""
+    """For each block 1 if the page's own markup calls it content, -1 if something else, 0 if it says nothing.
+
+    An element around both the named content and most of the page's text says nothing: a form may span the
+    whole page, and words such as "sidebar" on the body describe the layout.
+    """
+    size = _text_sizes(blocks)
+    other = [b.tag in OTHER_TAGS or bool(b.words & OTHER_WORDS) for b in blocks]
+    named = [not o and (b.tag in CONTENT_TAGS or bool(b.words & CONTENT_WORDS)) for b, o in zip(blocks, other)]
+    around = [False] * len(blocks)
+    for i in range(len(blocks) - 1, 0, -1):
+        around[blocks[i].parent] |= named[i] or around[i]
     marks = []
-    for block in blocks:
+    for i, block in enumerate(blocks):
         mark = marks[block.parent] if block.parent >= 0 else 0
-        if block.tag in OTHER_TAGS or block.words & OTHER_WORDS:
+        if other[i] and not (around[i] and 2 * size[i] > size[0]):
             mark = -1
-        elif mark == 0 and (block.tag in CONTENT_TAGS or block.words & CONTENT_WORDS):
+        elif mark == 0 and named[i]:
             mark = 1
         marks.append(mark)
     return marks
 
 
 def features(blocks: list[Block]) -> list[list[float]]:
-    """Text size, density, links, depth, siblings, tag and attribute words of every block."""
-    size, linked, tags = [b.own for b in blocks], [b.linked for b in blocks], [1 + b.inline for b in blocks]
+    """What is known of every block without its surroundings' names, in the order of FEATURES."""
+    size, linked, tags = _text_sizes(blocks), [b.linked for b in blocks], [1 + b.inline for b in blocks]
     for i in range(len(blocks) - 1, 0, -1):
         parent = blocks[i].parent
-        size[parent] += size[i]
         linked[parent] += linked[i]
         tags[parent] += tags[i]
-    marks, rows = is_content(blocks), []
+    # The nearest blocks with text before and after each block; none at the ends of the page.
+    before, after = [(0.0, 0.0)] * len(blocks), [(0.0, 0.0)] * len(blocks)
+    for near, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
+        last = (0.0, 0.0)
+        for i in order:
+            near[i] = last
+            if blocks[i].own:
+                last = (log1p(blocks[i].own), blocks[i].linked / blocks[i].own)
+    rows = []
     for i, block in enumerate(blocks):
         family = blocks[block.parent].children if block.parent >= 0 else [0]
         around = size[block.parent] if block.parent >= 0 else size[0]
+        names = block.words | {block.tag}
         rows.append([
-            log1p(block.own), log1p(size[i]), linked[i] / (size[i] + 1), size[i] / tags[i], block.depth,
-            len(family), size[i] / (around + 1), around / len(family), sum(blocks[j].tag == block.tag for j in family[:50]) / min(50, len(family)),
-            float(block.tag in HEADINGS), float(block.tag == "p"), float(block.tag in ("li", "td", "th", "dt", "dd")),
-            float(marks[i] > 0), float(marks[i] < 0), float(len(block.words & CONTENT_WORDS)), float(len(block.words & OTHER_WORDS)),
+            log1p(block.own), log1p(size[i]), linked[i] / (size[i] + 1), size[i] / tags[i],
+            size[i] / (around + 1), log1p(around / len(family)), sum(blocks[j].tag == block.tag for j in family[:50]) / min(50, len(family)),
+            *before[i], *after[i], float(block.depth), float(len(names & CONTENT_WORDS)), float(len(names & OTHER_WORDS)),
         ])
     return rows
 

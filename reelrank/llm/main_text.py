@@ -1,7 +1,8 @@
 """Extracting the main text of web pages.
 
 Gradient-boosted trees judge each block of a page by its text density, links,
-attributes, depth and siblings.  A dynamic programme over the page's tree then picks
+attributes, depth and siblings.  What the page's own markup names is evidence besides, where it
+names anything.  A dynamic programme over the page's tree then picks
 blocks so that choices agree: going down from the root, a path may enter the content
 once and leave it once, and each change must be worth its cost.
 """
@@ -21,7 +22,13 @@ from pyspark.sql import functions as F
 from reelrank.llm import dom
 
 CHANGE_COST = 0.5
+# Log-odds of a block that the markup names; sure trees outweigh it.
+MARKUP_ODDS = 3.0
 CHUNK = 200
+DEPTHS = 8
+DEPTH = dom.FEATURES.index("depth")
+# Features from here on are words in a block's own tag and attributes.
+NAMES = dom.FEATURES.index("content words")
 
 
 @dataclass
@@ -65,7 +72,8 @@ def train(pages: DataFrame, sample_pages: int = 400, trees: int = 10, depth: int
     """Fit the trees on about ``sample_pages`` pages, chosen by a hash, whose own markup says what is content.
 
     Blocks in article or main elements, or with such attributes, are examples of content; menus, footers,
-    adverts and the like are examples of the rest.  Returns None if the sample does not hold both.
+    adverts and the like are examples of the rest.  Each block is shown a second time without its names, and pages at
+    varying depths, so that the trees also judge pages whose markup names nothing.  Returns None if the sample does not hold both.
     """
     spark = pages.sparkSession
     total = pages.count()
@@ -75,10 +83,11 @@ def train(pages: DataFrame, sample_pages: int = 400, trees: int = 10, depth: int
         for batch in batches:
             rows = []
             for page in batch["html"]:
-                blocks = dom.parse(page)
+                blocks, deeper = dom.parse(page), len(page) % DEPTHS
                 for row, mark, block in zip(dom.features(blocks), dom.is_content(blocks), blocks):
                     if block.own and mark:
-                        rows.append((float(mark > 0), row))
+                        row[DEPTH] += deeper
+                        rows += [(float(mark > 0), row), (float(mark > 0), row[:NAMES] + [0.0] * (len(row) - NAMES))]
             yield pd.DataFrame(rows, columns=["label", "row"])
 
     chosen = pages.where(F.col("html").isNotNull() & (F.pmod(F.xxhash64("html"), F.lit(1_000_003)) < 1_000_003 * share)).select("html")
@@ -127,11 +136,10 @@ def extract(pages: DataFrame) -> DataFrame:
             for at in range(0, len(batch), CHUNK):
                 part = batch.iloc[at : at + CHUNK]
                 trees = [dom.parse(page or "") for page in part["html"]]
-                if model is None:
-                    odds = [[float(m) for m in dom.is_content(blocks)] for blocks in trees]
-                else:
-                    margins = model.margin(np.array([row for blocks in trees for row in dom.features(blocks)]))
-                    odds = [m.tolist() for m in np.split(margins, np.cumsum([len(blocks) for blocks in trees])[:-1])]
+                margins = MARKUP_ODDS * np.array([mark for blocks in trees for mark in dom.is_content(blocks)], dtype=float)
+                if model is not None:
+                    margins += model.margin(np.array([row for blocks in trees for row in dom.features(blocks)]))
+                odds = [m.tolist() for m in np.split(margins, np.cumsum([len(blocks) for blocks in trees])[:-1])]
                 texts = [dom.block_texts(blocks, decode(blocks, o)) for blocks, o in zip(trees, odds)]
                 yield pd.DataFrame({"page_id": part["page_id"], "url": part["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 

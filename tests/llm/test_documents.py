@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -103,6 +104,21 @@ def test_main_text_by_markup(page, expected):
     assert dom.block_texts(blocks, main_text.decode(blocks, [float(m) for m in dom.is_content(blocks)])) == expected
 
 
+def test_main_text_of_pages_whose_markup_names_nothing(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "url", "html").toPandas()
+    plain = pages.assign(page_id=pages["page_id"] + 10**6)
+    plain["html"] = plain["html"].str.replace(r"(</?)(?:article|nav|footer|ul|li|h1|p)\b", r"\1div", regex=True).str.replace(' class="ad"', "")
+    form = pages.assign(page_id=pages["page_id"] + 2 * 10**6)
+    form["html"] = form["html"].str.replace("<body>", '<body class="has-sidebar"><form>')
+    every = spark.createDataFrame(pd.concat([pages, plain.head(50), form.head(50)]))
+    texts = {r.page_id: r.text for r in main_text.extract(every).collect()}
+    for page_id, page in zip(pages["page_id"], pages["html"]):
+        blocks = dom.parse(page[page.index("<article>") : page.index("</article>")])
+        assert texts[page_id] == dom.block_texts(blocks, [True] * len(blocks))
+    assert all(texts[i + 2 * 10**6] == texts[i] for i in pages["page_id"].head(50))
+    assert np.mean([texts[i + 10**6] == texts[i] for i in pages["page_id"].head(50)]) > 0.95
+
+
 def test_benchmark_passages(spark):
     chance = random.Random(2)
     text = lambda n: " ".join(f"t{chance.randrange(5000)}" for _ in range(n))
