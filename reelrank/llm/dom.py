@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from math import log1p
 
@@ -134,6 +135,7 @@ def features(blocks: list[Block]) -> list[list[float]]:
             near[i] = last
             if blocks[i].own:
                 last = (log1p(blocks[i].own), blocks[i].linked / blocks[i].own)
+    alike = [Counter(blocks[j].tag for j in block.children) for block in blocks]
     rows = []
     for i, block in enumerate(blocks):
         family = blocks[block.parent].children if block.parent >= 0 else [0]
@@ -141,7 +143,7 @@ def features(blocks: list[Block]) -> list[list[float]]:
         names = block.words | {block.tag}
         rows.append([
             log1p(block.own), log1p(size[i]), linked[i] / (size[i] + 1), size[i] / tags[i],
-            size[i] / (around + 1), log1p(around / len(family)), sum(blocks[j].tag == block.tag for j in family[:50]) / min(50, len(family)),
+            size[i] / (around + 1), log1p(around / len(family)), alike[block.parent][block.tag] / len(family) if i else 1.0,
             *before[i], *after[i], float(block.depth), float(len(names & CONTENT_WORDS)), float(len(names & OTHER_WORDS)),
         ])
     return rows

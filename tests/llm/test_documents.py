@@ -119,6 +119,12 @@ def test_main_text_of_pages_whose_markup_names_nothing(spark, data_root):
     assert np.mean([texts[i + 10**6] == texts[i] for i in pages["page_id"].head(50)]) > 0.95
 
 
+def test_all_siblings_count_for_the_share_of_equal_tags():
+    blocks = dom.parse("<div>" + "<p>text</p>" * 60 + "<table>text</table>" * 40 + "</div>")
+    shares = [row[dom.FEATURES.index("siblings of the same tag")] for row in dom.features(blocks)]
+    assert (shares[2], shares[-1]) == (0.6, 0.4)
+
+
 def test_benchmark_passages(spark):
     chance = random.Random(2)
     text = lambda n: " ".join(f"t{chance.randrange(5000)}" for _ in range(n))
