@@ -7,6 +7,10 @@ meet in a node.  Small nodes are compared exhaustively on the full sets; larger
 ones branch again.  A node full of similar texts does not get smaller by branching;
 there, the texts most similar to the others are compared with every member, which
 is how the copies of one original find each other.
+
+What branching may have separated in nodes that were too large is found by a second
+join.  Two similar sets always share one of their rarest shingles, so texts from such
+nodes are also compared with those that share one, unless they are linked already.
 """
 
 from __future__ import annotations
@@ -113,6 +117,13 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return pairs
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for owner, shingles in zip(batch.column("owner").to_pylist(), shingle_sets(*byte_column(batch.column("text")))):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), owner, np.int64)), pa.array(np.full(len(shingles), len(shingles), np.int64)),
+                                              pa.array(shingles.view(np.int64))], names=["owner", "size", "shingle"])
+
+
 def _compare_nodes(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, members = None, {}
@@ -158,7 +169,7 @@ def choose_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         chosen = small if chosen is None else chosen.unionByName(small)
         if rows.isEmpty():
             return chosen, crowded
-    # Still too many after all levels: compare at random within parts of the node.
+    # Still too many after all levels: first links come from random parts of the node.
     part = F.xxhash64("node", F.pmod(F.xxhash64("owner"), F.ceil(F.col("n") / NODE_LIMIT)))
     return chosen.unionByName(rows.select("owner", part.alias("node"))), crowded
 
@@ -183,6 +194,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = _compare(texts, places, percent).checkpoint()
     if not crowded.isEmpty():
         links = links.unionByName(_compare(texts, _hub_places(links, crowded), percent)).checkpoint()
+        links = links.unionByName(_compare(texts, _rare_places(texts, links, crowded, percent), percent)).checkpoint()
     roots = connected_components(links)
     labelled = classes.join(roots, classes["owner"] == roots["vertex"], "left").withColumn("root", F.coalesce("root", "owner"))
     least = labelled.groupBy("root").agg(F.min("least_id").alias("component_id"))
@@ -201,3 +213,50 @@ def _hub_places(links: DataFrame, crowded: DataFrame) -> DataFrame:
     own = crowded.select("owner", F.xxhash64("node", F.pmod(F.xxhash64("owner"), parts), F.lit("hubs")).alias("node"))
     every = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return own.unionByName(every.select("owner", F.xxhash64("node", "part", F.lit("hubs")).alias("node")))
+
+
+def _rare_places(texts: DataFrame, links: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Nodes in which all similar texts of crowded nodes meet that are not yet in one group.
+
+    Of two similar sets with all shingles ordered by frequency, the first shingle they share is among the first
+    size - percent * size + 1 of each, and among even fewer of the smaller one.  A text is ``early`` at the latter.  Early
+    texts meet all others with the shingle, in parts where these are many; members of its largest group do not meet each other.
+    """
+    rows = texts.join(crowded.select("owner").distinct(), "owner").select("owner", "text").mapInArrow(_shingle_rows, "owner bigint, size bigint, shingle bigint")
+    often = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sets = rows.join(often, "shingle").groupBy("owner", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # Shingles of one text alone come first in the order and lead nowhere.
+    alone = F.col("size") - F.size("shared")
+    reach = F.expr(f"size - ({percent} * size + 99) div 100 + 1") - alone
+    early = F.expr(f"size - ({2 * percent} * size + {99 + percent}) div {100 + percent} + 1") - alone
+    first = sets.select("owner", early.alias("early"), F.posexplode(F.slice("shared", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("place", "found"))
+    roots = connected_components(links).withColumnRenamed("vertex", "owner")
+    members = (first.select("owner", F.col("found.shingle").alias("shingle"), (F.col("place") < F.col("early")).alias("early"))
+               .join(roots, "owner", "left").withColumn("root", F.coalesce("root", "owner")).checkpoint())
+
+    code = F.xxhash64("owner").cast("decimal(38,0)")
+    groups = members.groupBy("shingle", "root").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("early").alias("n_early"), F.sum(code).alias("who"), F.sum(F.when(F.col("early"), code)).alias("who_early"))
+    groups = groups.groupBy("shingle").agg(
+        F.max(F.struct("n", "n_early", "root")).alias("main"), F.count(F.lit(1)).alias("roots"), F.sum("n").alias("n"),
+        F.sum("n_early").alias("n_early"), F.sum("who").alias("who"), F.sum("who_early").alias("who_early")).where("roots > 1 and n_early > 0")
+    # Many shingles bring the same texts together: one of them is enough.
+    groups = groups.groupBy("who", "who_early").agg(F.min(F.struct("shingle", "main", "n", "n_early")).alias("group")).select("group.*")
+
+    members = members.join(groups, "shingle").withColumn("in_main", F.col("root") == F.col("main.root"))
+    parts = lambda count: F.ceil(2 * count / NODE_LIMIT)
+    all_parts = {True: parts(F.col("main.n")), False: parts(F.col("n") - F.col("main.n"))}
+    early_parts = {True: parts(F.col("main.n_early")), False: parts(F.col("n_early") - F.col("main.n_early"))}
+    none = F.array().cast("array<bigint>")
+
+    def each(condition, count, node):
+        return F.when(condition & (count > 0), F.transform(F.sequence(F.lit(0).cast("bigint"), count - 1), node)).otherwise(none)
+
+    nodes = []
+    for a, b in ((False, False), (False, True), (True, False)):
+        node = lambda one, other: F.xxhash64("shingle", F.lit(a), one, F.lit(b), other)
+        part = lambda count: F.pmod(F.xxhash64("owner"), count)
+        nodes.append(each(F.col("early") & (F.col("in_main") == a), all_parts[b], lambda p: node(part(early_parts[a]), p)))
+        nodes.append(each(F.col("in_main") == b, early_parts[a], lambda p: node(p, part(all_parts[b]))))
+    split = F.when(F.col("n") > NODE_LIMIT, F.concat(*nodes)).otherwise(F.array(F.xxhash64("shingle")))
+    return members.select("owner", F.explode(split).alias("node"))

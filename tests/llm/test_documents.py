@@ -57,6 +57,16 @@ def test_near_copies_of_one_original_find_each_other(spark, monkeypatch):
     assert [(r.component_id, r.n_shingles) for r in rows] == [(root[i], len(s)) for i, s in enumerate(sets)]
 
 
+def test_pairs_within_a_large_family_of_similar_pages(spark, monkeypatch):
+    monkeypatch.setattr(near, "NODE_LIMIT", 20)
+    chance, template, texts = random.Random(8), [f"v{i}" for i in range(180)], []
+    for _ in range(150):
+        page = template + [f"e{chance.randrange(10**9)}" for _ in range(20)]
+        texts += [" ".join(page), " ".join(page[:-1] + ["end"])]
+    rows = sorted(near.near_duplicates(docs_of(spark, texts)).collect())
+    assert [r.component_id for r in rows] == [i - i % 2 for i in range(300)]
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     rows = language.identify(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
