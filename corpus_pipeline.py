@@ -28,8 +28,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
-    return docs.join(near.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of texts linked by a similarity of 0.8 or more."""
+    return docs.join(near.near_duplicates(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ nodes are also compared with those that share one, unless they are linked alread
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,10 @@ from reelrank.llm.components import connected_components
 from reelrank.llm.repeats import with_owner
 
 SHINGLE = 5
-TREES = 8
+MISSED = 1e-4
 LEVELS = (2, 4, 8)
 NODE_LIMIT = 1000
 HUBS = 16
-_MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES * LEVELS[-1], dtype=np.uint64) | np.uint64(1)
 SKETCH = "owner bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, paths array<array<bigint>>"
 
 
@@ -53,23 +53,33 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def trees_for(percent: int) -> int:
+    """How many trees it takes so that all of them separate a pair at the threshold with a probability below MISSED."""
+    return ceil(log(MISSED) / log(1 - (percent / 100) ** LEVELS[0])) if percent < 100 else 1
+
+
+def _sketch(trees: int):
     """Size and identity of each set, and its paths: for each tree, one key for each level."""
-    for batch in batches:
-        sizes, first, second, paths = [], [], [], []
-        for shingles in shingle_sets(*byte_column(batch.column("text"))):
-            sizes.append(len(shingles))
-            first.append(shingles.sum(dtype=np.uint64).view(np.int64))
-            second.append(mix(shingles).sum(dtype=np.uint64).view(np.int64))
-            if len(shingles):
-                least = np.concatenate([(shingles * m).min(keepdims=True) for m in _MULTIPLIERS]).reshape(TREES, -1)
-                keys = [run_hashes(least[:, :level].ravel(), level)[::level] + np.arange(TREES, dtype=np.uint64) for level in LEVELS]
-                paths.append(np.stack(keys, axis=1).view(np.int64).tolist())
-            else:
-                paths.append([])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("owner"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-             pa.array(second, pa.int64()), pa.array(paths, pa.list_(pa.list_(pa.int64())))], names=[c.split()[0] for c in SKETCH.split(", ")])
+    multipliers = np.random.default_rng(11).integers(1, 1 << 63, trees * LEVELS[-1], dtype=np.uint64) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second, paths = [], [], [], []
+            for shingles in shingle_sets(*byte_column(batch.column("text"))):
+                sizes.append(len(shingles))
+                first.append(shingles.sum(dtype=np.uint64).view(np.int64))
+                second.append(mix(shingles).sum(dtype=np.uint64).view(np.int64))
+                if len(shingles):
+                    least = np.concatenate([(shingles * m).min(keepdims=True) for m in multipliers]).reshape(trees, -1)
+                    keys = [run_hashes(least[:, :level].ravel(), level)[::level] + np.arange(trees, dtype=np.uint64) for level in LEVELS]
+                    paths.append(np.stack(keys, axis=1).view(np.int64).tolist())
+                else:
+                    paths.append([])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
+                 pa.array(second, pa.int64()), pa.array(paths, pa.list_(pa.list_(pa.int64())))], names=[c.split()[0] for c in SKETCH.split(", ")])
+
+    return run
 
 
 def _sets_for_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +194,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     texts = with_owner(docs)
-    sketches = texts.mapInArrow(_sketch, SKETCH)
+    sketches = texts.mapInArrow(_sketch(trees_for(percent)), SKETCH)
     identity = ["set_a", "set_b", "n_shingles"]
     sketches = sketches.checkpoint()
     first = sketches.where("n_shingles > 0").groupBy(*identity).agg(F.min(F.struct("doc_id", "owner")).alias("first"))

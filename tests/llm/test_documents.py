@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelrank.llm import bpe, contamination, dom, exact, language, main_text, near, packing, personal_data
 
 SCHEMA = "doc_id long, text string, lang string, keep_id string, score string, anchor string"
@@ -38,7 +39,9 @@ def test_cuckoo_index_grows_and_deletes():
     assert sum(k in index.filter for k in keys[:1500]) < 30
 
 
-def test_near_copies_of_one_original_find_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [1000, 20])
+def test_near_copies_of_one_original_find_each_other(spark, monkeypatch, limit):
+    monkeypatch.setattr(near, "NODE_LIMIT", limit)
     chance = random.Random(5)
     base, texts = [f"v{i}" for i in range(150)], [None, "", "a b", "A  b"]
     for _ in range(150):
@@ -67,6 +70,13 @@ def test_pairs_within_a_large_family_of_similar_pages(spark, monkeypatch):
     assert [r.component_id for r in rows] == [i - i % 2 for i in range(300)]
 
 
+def test_corpus_keeps_one_of_two_texts_at_a_similarity_of_0_8(spark):
+    words = [f"v{i}" for i in range(100)]
+    docs = docs_of(spark, [" ".join(words), " ".join(words[:50] + ["a"] + words[51:80] + ["b"] + words[81:])])
+    assert [r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()] == [0]
+    assert all((1 - (p / 100) ** 2) ** near.trees_for(p) < 1e-4 for p in (80, 85)) and near.trees_for(85) == 8
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     rows = language.identify(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
