@@ -62,10 +62,12 @@ def test_near_copies_of_one_original_find_each_other(spark, monkeypatch, limit):
 
 def test_pairs_within_a_large_family_of_similar_pages(spark, monkeypatch):
     monkeypatch.setattr(near, "NODE_LIMIT", 20)
-    chance, template, texts = random.Random(8), [f"v{i}" for i in range(180)], []
+    # Two pages of a pair have a similarity of 0.87, all others of 0.80.
+    chance, template, texts = random.Random(8), [f"v{i}" for i in range(182)], []
+    some = lambda n: [f"e{chance.randrange(10**12)}" for _ in range(n)]
     for _ in range(150):
-        page = template + [f"e{chance.randrange(10**9)}" for _ in range(20)]
-        texts += [" ".join(page), " ".join(page[:-1] + ["end"])]
+        page = template + some(8)
+        texts += [" ".join(page + some(14)), " ".join(page + some(14))]
     rows = sorted(near.near_duplicates(docs_of(spark, texts)).collect())
     assert [r.component_id for r in rows] == [i - i % 2 for i in range(300)]
 
