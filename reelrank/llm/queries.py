@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, contamination, exact, fm_index, language, main_text, near, packing, personal_data, suffixes
+from reelrank.llm import (bpe, contamination, exact, fm_index, language, lines, main_text, near, negatives, packing,
+                          personal_data, search, suffixes)
 from reelrank.sources.tables import read_table
 
 
@@ -62,3 +64,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract(read_table(spark, folder, "pages"))
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share."""
+    found = lines.remove_common_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by weighted words."""
+    return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.  Every seventh row is relabelled first, so that close rows differ in label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
