@@ -85,6 +85,15 @@ def spread_join(
     return narrow_s.repartition(parts, *on).join(wide_s.repartition(parts, *on), on).drop(CELL)
 
 
+def broadcast_if_small(written: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if it has few of them; else the join shuffles both sides.
+
+    Counting a written table reads little more than its footers.  Spark's own limit is far lower, so
+    that a join of long texts with a short list of ids would shuffle the texts.
+    """
+    return F.broadcast(written) if written.count() <= most_rows else written
+
+
 def expansion_partitions(spark) -> int:
     """Partitions for a join whose output is far larger than its input."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
