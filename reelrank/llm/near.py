@@ -24,16 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from reelrank.context import shared_dir
+from reelrank.context import job_dir, shared_dir
+from reelrank.functions.joins import broadcast_if_small
 from reelrank.llm.arrays import LOWER, byte_column, mix, run_hashes, slices, span_hashes, split_words, stretch_hashes
 from reelrank.llm.components import connected_components
 from reelrank.llm.repeats import with_owner
+from reelrank.sources.layers import materialize
 
 SHINGLE = 5
 MISSED = 1e-4
 LEVELS = (2, 4, 8)
 NODE_LIMIT = 1000
 HUBS = 16
+# Size of the hashed table that orders shingles by frequency, and how many of its places a task reports.
+PLACE_BITS = 20
+REPORTED_PLACES = 10_000
 SKETCH = "owner bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, paths array<array<bigint>>"
 
 
@@ -127,11 +132,42 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return pairs
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of a hashed table of shingles that the texts of a task hit most often, with their counts."""
+    counts = np.zeros(1 << PLACE_BITS, dtype=np.int64)
     for batch in batches:
-        for owner, shingles in zip(batch.column("owner").to_pylist(), shingle_sets(*byte_column(batch.column("text")))):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), owner, np.int64)), pa.array(np.full(len(shingles), len(shingles), np.int64)),
-                                              pa.array(shingles.view(np.int64))], names=["owner", "size", "shingle"])
+        for shingles in shingle_sets(*byte_column(batch.column("text"))):
+            counts[_places(shingles)] += 1
+    used = np.flatnonzero(counts > 1)
+    used = used[np.argsort(-counts[used], kind="stable")[:REPORTED_PLACES]]
+    yield pa.RecordBatch.from_pydict({"place": used, "n": counts[used]})
+
+
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def _rare_shingles(counts: np.ndarray, percent: int):
+    """The first shingles of each text, rarest first: as many as it takes to share one with every similar text.
+
+    A shorter text needs only the ``early`` ones of them to share one with any longer similar text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, early, found = [], [], []
+            for owner, shingles in zip(batch.column("owner").to_numpy(), shingle_sets(*byte_column(batch.column("text")))):
+                size = len(shingles)
+                reach = size - (percent * size + 99) // 100 + 1
+                first = np.lexsort((shingles, counts[_places(shingles)]))[:reach]
+                found.append(shingles[first])
+                owners.append(np.full(len(first), owner))
+                early.append(np.arange(len(first)) < size - (2 * percent * size + 99 + percent) // (100 + percent) + 1)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(np.concatenate(found).view(np.int64)),
+                                                  pa.array(np.concatenate(early))], names=["owner", "shingle", "early"])
+
+    return run
 
 
 def _compare_nodes(percent: int):
@@ -154,9 +190,14 @@ def _compare_nodes(percent: int):
     return run
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """A table of ids as a scan that goes to the texts, instead of these to it, where it is small enough."""
+    return broadcast_if_small(materialize(rows, job_dir(rows.sparkSession, "near"), "rows"))
+
+
 def _compare(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) found by comparing, in each node, the full sets of all its members; places: owner, node."""
-    nodes = places.groupBy("owner").agg(F.collect_set("node").alias("nodes"))
+    nodes = _written(places.groupBy("owner").agg(F.collect_set("node").alias("nodes")))
     return (texts.join(nodes, "owner").select("owner", "text", "nodes").mapInArrow(_sets_for_nodes, "node bigint, owner bigint, shingles binary")
             .repartition("node").sortWithinPartitions("node").mapInArrow(_compare_nodes(percent), "a bigint, b bigint"))
 
@@ -228,21 +269,20 @@ def _hub_places(links: DataFrame, crowded: DataFrame) -> DataFrame:
 def _rare_places(texts: DataFrame, links: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
     """Nodes in which all similar texts of crowded nodes meet that are not yet in one group.
 
-    Of two similar sets with all shingles ordered by frequency, the first shingle they share is among the first
+    Of two similar sets with all shingles in one order, the first shingle they share is among the first
     size - percent * size + 1 of each, and among even fewer of the smaller one.  A text is ``early`` at the latter.  Early
     texts meet all others with the shingle, in parts where these are many; members of its largest group do not meet each other.
+    Any order will do; one that puts the commonest shingles last keeps the meetings small.
     """
-    rows = texts.join(crowded.select("owner").distinct(), "owner").select("owner", "text").mapInArrow(_shingle_rows, "owner bigint, size bigint, shingle bigint")
-    often = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    sets = rows.join(often, "shingle").groupBy("owner", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    # Shingles of one text alone come first in the order and lead nowhere.
-    alone = F.col("size") - F.size("shared")
-    reach = F.expr(f"size - ({percent} * size + 99) div 100 + 1") - alone
-    early = F.expr(f"size - ({2 * percent} * size + {99 + percent}) div {100 + percent} + 1") - alone
-    first = sets.select("owner", early.alias("early"), F.posexplode(F.slice("shared", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("place", "found"))
+    held = texts.join(_written(crowded.select("owner").distinct()), "owner").select("owner", "text")
+    counts = np.zeros(1 << PLACE_BITS, dtype=np.int64)
+    for row in held.select("text").mapInArrow(_common_places, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[row["place"]] = row["n"]
+    first = held.mapInArrow(_rare_shingles(counts, percent), "owner bigint, shingle bigint, early boolean")
+    often = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     roots = connected_components(links).withColumnRenamed("vertex", "owner")
-    members = (first.select("owner", F.col("found.shingle").alias("shingle"), (F.col("place") < F.col("early")).alias("early"))
-               .join(roots, "owner", "left").withColumn("root", F.coalesce("root", "owner")).checkpoint())
+    members = (first.join(often, "shingle").join(_written(roots), "owner", "left")
+               .select("owner", "shingle", "early", F.coalesce("root", "owner").alias("root")).checkpoint())
 
     code = F.xxhash64("owner").cast("decimal(38,0)")
     groups = members.groupBy("shingle", "root").agg(
