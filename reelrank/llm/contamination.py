@@ -33,6 +33,12 @@ MIN_COSINE = 0.5
 MIN_OVERLAP = 0.45
 MIN_SHARED = 0.6
 MIN_SHARED_WITH_ANSWER = 0.5
+# Common words agree by chance, so more of them must.
+MIN_SHARED_OF_ALL = 0.8
+# An item with fewer rare words than this share of its words is searched by all of them; each then weighs this at least.
+RARE_SHARE = 0.2
+LEAST_WEIGHT = 0.5
+BLOCK_ITEMS = 1000
 ROWS_PER_BLOCK = 1024
 SLICE = 1 << 17
 WIDE_SLICE = 1 << 20
@@ -81,6 +87,24 @@ def with_zero(vectors: np.ndarray) -> np.ndarray:
     return np.vstack([vectors, np.zeros_like(vectors[:1])])
 
 
+def passages_of(vectors: np.ndarray, buckets: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors of stretches of ``size`` words, with the start and row of each.
+
+    Whole passages begin at every STEP-th word.  Shorter ones, which are to hold a short item and nothing else, begin at every word.
+    """
+    if size == PASSAGE:
+        starts, row = cuts(rows, STEP)
+        sums = stretch_sums(vectors, buckets, starts, STEP)
+        total = sums.copy()
+        for ahead in range(1, PASSAGE // STEP):
+            total[:-ahead] += sums[ahead:] * (row[ahead:] == row[:-ahead])[:, None]
+    else:
+        starts, row = np.arange(len(buckets)), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        padded = np.append(buckets.astype(np.int32), np.int32(len(vectors) - 1))
+        total = sum(vectors[padded[np.where(starts + ahead < rows[row + 1], starts + ahead, len(buckets))]] for ahead in range(size))
+    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-12), starts, row
+
+
 def _batches_of_words(batches: Iterator[pa.RecordBatch], weights: np.ndarray, size: int = SLICE) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
     for batch in batches:
         data, offsets = byte_column(batch.column("text"))
@@ -88,8 +112,8 @@ def _batches_of_words(batches: Iterator[pa.RecordBatch], weights: np.ndarray, si
             yield batch, a, *content(*words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]), weights)
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of every word bucket over all documents; 0 for very common words."""
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse frequency of every word bucket over all documents, and the same with 0 for very common words."""
     every = np.ones(BUCKETS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +126,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     total = np.zeros(BUCKETS)
     total[counts["bucket"]] = counts["n"]
     passages = total.sum() / PASSAGE
-    common = total > max(20, COMMON_SHARE * passages)
-    return np.where(common, 0.0, np.log((passages + 21) / (np.minimum(total, passages) + 1)))
+    rarity = np.log((passages + 21) / (np.minimum(total, passages) + 1))
+    return rarity, np.where(total > max(20, COMMON_SHARE * passages), 0.0, rarity)
 
 
 def latent_space(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -154,17 +178,23 @@ def latent_space(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Item:
-    """A benchmark text: its content words, and those of its last sentence."""
+    """A benchmark text: the words it is searched by, those of its last sentence, and the share of them that must be found."""
 
     item_id: int
     words: np.ndarray
     answer: np.ndarray
+    least: float
 
     @classmethod
-    def read(cls, item_id: int, text: str, weights: np.ndarray) -> Item:
+    def read(cls, item_id: int, text: str, weights: np.ndarray, least: float) -> Item:
         hashed = lambda t: content(*words_of(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])), weights)[0]
         sentences = [s for s in re.split(r"(?<=[.!?])\s+", text.strip()) if s]
-        return cls(item_id, hashed(text), hashed(sentences[-1] if sentences else ""))
+        return cls(item_id, hashed(text), hashed(sentences[-1] if sentences else ""), least)
+
+    @property
+    def passage(self) -> int:
+        """The length of the passages that are compared with it."""
+        return min(PASSAGE, len(self.words))
 
 
 def common_subsequence(words: np.ndarray, text: np.ndarray) -> float:
@@ -184,59 +214,74 @@ def common_subsequence(words: np.ndarray, text: np.ndarray) -> float:
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, also reworded: doc_id, item_id, cosine, shared, answer.
 
-    ``benchmark`` (item_id, text) is small and given; it is read whole.  ``shared`` is the share of the item's
+    ``benchmark`` (item_id, text) is small and given; it is read whole and searched for in blocks.  ``shared`` is the share of the item's
     words found in order in one place of the document, ``answer`` the same for its last sentence.  One
     row per input row and item found; clean documents have none.  Null and empty texts, in either table,
-    match nothing, nor do items made only of words that are common everywhere.  Items with equal text are all reported.
+    match nothing, nor do items without words.  Items with equal text are all reported.
+
+    Items are found by their rarer words, which costs least.  Where an item has few of these, because it is short or because many
+    documents hold it, a second search takes all words into account; then nearly all must be found, and all of an item of
+    less than eight words.
     """
     given = benchmark.where(F.length("text") > 0).select("item_id", "text").collect()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    weights = word_weights(texts) if given else None
-    items = [i for i in (Item.read(r["item_id"], r["text"], weights) for r in given) if len(i.words)]
-    if not items:
-        return texts.where(F.lit(False)).select("doc_id", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in FOUND.split(", ")[1:]])
-    vectors = with_zero(latent_space(texts, weights))
-    # A short item lies in few passages of a document, so its own passages start at more places;
-    # of a long item, passages spread over its length are enough.
-    parts = [(n, item.words[a : a + PASSAGE]) for n, item in enumerate(items)
-             for a in range(0, len(item.words), max(PASSAGE, len(item.words) // 3) if len(item.words) > 2 * PASSAGE else PASSAGE // 4)
-             if a == 0 or len(item.words) - a >= 3 * PASSAGE // 4]
+    found = docs.sparkSession.range(0).select(*[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in FOUND.split(", ")])
+    if not given:
+        return found
+    rarity, weights = word_weights(texts)
+    every = np.maximum(rarity, LEAST_WEIGHT)
+    by_rare = [Item.read(r["item_id"], r["text"], weights, MIN_SHARED) for r in given]
+    by_all = [Item.read(r["item_id"], r["text"], every, MIN_SHARED_OF_ALL) for r in given]
+    enough = [len(rare.words) >= max(PASSAGE, RARE_SHARE * len(item.words)) for rare, item in zip(by_rare, by_all)]
+    searches = [(weights, [i for i, good in zip(by_rare, enough) if good]), (every, [i for i, good in zip(by_all, enough) if not good and len(i.words)])]
+    for used, items in searches:
+        vectors = with_zero(latent_space(texts, used)) if items else None
+        for at in range(0, len(items), BLOCK_ITEMS):
+            found = found.unionByName(_search(texts, items[at : at + BLOCK_ITEMS], used, vectors))
+    return found
+
+
+def _search(texts: DataFrame, items: list[Item], weights: np.ndarray, vectors: np.ndarray) -> DataFrame:
+    """Rows of FOUND for a block of items, by passages of the words that have a weight."""
     holds = np.zeros((len(items), BUCKETS), dtype=bool)
     for n, item in enumerate(items):
         holds[n, bucket(item.words)] = True
-    queries = np.stack([vectors[bucket(words)].sum(axis=0) for _, words in parts])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)
-    shared = docs.sparkSession.sparkContext.broadcast((vectors, queries, np.array([n for n, _ in parts]), items, holds))
+    queries = {}
+    for size in sorted({item.passage for item in items}):
+        # A short item lies in few passages of a document, so its own passages start at more places.
+        parts = [(n, item.words[a : a + size]) for n, item in enumerate(items) if item.passage == size
+                 for a in range(0, len(item.words), PASSAGE if len(item.words) > 2 * PASSAGE else PASSAGE // 4)
+                 if a == 0 or len(item.words) - a >= 3 * PASSAGE // 4]
+        sums = np.stack([vectors[bucket(words)].sum(axis=0) for _, words in parts])
+        queries[size] = np.array([n for n, _ in parts]), sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+    shared = texts.sparkSession.sparkContext.broadcast((vectors, queries, items, holds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, queries, of_item, items, holds = shared.value
+        vectors, queries, items, holds = shared.value
         for batch, offset, words, rows in _batches_of_words(batches, weights):
             found: dict[tuple[int, int], tuple] = {}
-            if len(words):
-                starts, row = cuts(rows, STEP)
-                sums = stretch_sums(vectors, bucket(words), starts, STEP)
-                passages = sums.copy()
-                for ahead in range(1, PASSAGE // STEP):
-                    passages[:-ahead] += sums[ahead:] * (row[ahead:] == row[:-ahead])[:, None]
-                passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
-                buckets = np.append(bucket(words), np.zeros(PASSAGE, np.uint16))
+            buckets = np.append(bucket(words), np.zeros(PASSAGE, np.uint16))
+            for size, (of_item, wanted) in queries.items() if len(words) else ():
+                passages, starts, row = passages_of(vectors, buckets[: len(words)], rows, size)
                 for at in range(0, len(passages), 4096):
-                    cosines = passages[at : at + 4096] @ queries.T
-                    passage, query = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(queries))
-                    inside = holds[of_item[query][:, None], buckets[starts[at + passage][:, None] + np.arange(PASSAGE)]]
-                    size = np.minimum(PASSAGE, len(words))
-                    for hit in np.flatnonzero(inside.sum(axis=1) >= MIN_OVERLAP * size):
+                    cosines = passages[at : at + 4096] @ wanted.T
+                    passage, query = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(wanted))
+                    inside = holds[of_item[query][:, None], buckets[starts[at + passage][:, None] + np.arange(size)]]
+                    for hit in np.flatnonzero(inside.sum(axis=1) >= MIN_OVERLAP * min(size, len(words))):
                         i, j = passage[hit], query[hit]
                         key = (int(row[at + i]), int(of_item[j]))
                         if key in found:
                             continue
                         item = items[key[1]]
-                        reach = len(item.words) + 4
-                        near = words[max(rows[key[0]], starts[at + i] - reach) : min(rows[key[0] + 1], starts[at + i] + PASSAGE + reach)]
+                        reach = len(item.words) + 4 if size == PASSAGE else 0
+                        near = words[max(rows[key[0]], starts[at + i] - reach) : min(rows[key[0] + 1], starts[at + i] + size + reach)]
                         whole = common_subsequence(item.words, near)
-                        if whole >= MIN_SHARED_WITH_ANSWER:
+                        if size < PASSAGE:
+                            if whole == 1:
+                                found[key] = (float(cosines[i, j]), whole, common_subsequence(item.answer, near))
+                        elif whole >= min(item.least, MIN_SHARED_WITH_ANSWER):
                             answer = common_subsequence(item.answer, near)
-                            if whole >= MIN_SHARED or answer >= 0.9:
+                            if whole >= item.least or item.least == MIN_SHARED and answer >= 0.9:
                                 found[key] = (float(cosines[i, j]), whole, answer)
             docs_found = batch.column("doc_id").take(pa.array([r + offset for r, _ in found], pa.int64()))
             columns = list(zip(*found.values())) or [[]] * 3

@@ -8,10 +8,12 @@ from collections import Counter
 from dataclasses import dataclass, field
 from math import log1p
 
-# Comments, elements whose content is not text, and tags; an unfinished one reaches to the end of the page.
+# Comments, elements whose content is not text, and tags; an unfinished one reaches to the end of the page.  A menu of
+# choices also ends where a block begins.  A quote counts only after an equals sign, and if it is closed.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<select\b.*?(?:</select\s*>|(?=<(?:p|div|h[1-6]|article|main|section|table|ul|ol|footer)\b)|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 BLOCKS = frozenset("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre "
                    "figure figcaption nav header footer aside form fieldset address details summary button".split())
@@ -101,7 +103,7 @@ def is_content(blocks: list[Block]) -> list[int]:
     """For each block 1 if the page's own markup calls it content, -1 if something else, 0 if it says nothing.
 
     An element around both the named content and most of the page's text says nothing: a form may span the
-    whole page, and words such as "sidebar" on the body describe the layout.
+    whole page, and words such as "sidebar" on the body describe the layout.  A header within named content holds its title.
     """
     size = _text_sizes(blocks)
     other = [b.tag in OTHER_TAGS or bool(b.words & OTHER_WORDS) for b in blocks]
@@ -112,7 +114,8 @@ def is_content(blocks: list[Block]) -> list[int]:
     marks = []
     for i, block in enumerate(blocks):
         mark = marks[block.parent] if block.parent >= 0 else 0
-        if other[i] and not (around[i] and 2 * size[i] > size[0]):
+        title = mark == 1 and block.tag == "header" and not block.words & OTHER_WORDS
+        if other[i] and not title and not (around[i] and 2 * size[i] > size[0]):
             mark = -1
         elif mark == 0 and named[i]:
             mark = 1
@@ -150,11 +153,11 @@ def features(blocks: list[Block]) -> list[list[float]]:
 
 
 def block_texts(blocks: list[Block], chosen: list[bool]) -> str:
-    """Text of the chosen blocks, one line for each stretch of text between block borders, in page order."""
+    """Text of the chosen blocks in page order, with an empty line between stretches of text that a block border divides."""
     pieces: dict[int, list[str]] = {}
     for block, take in zip(blocks, chosen):
         if take:
             for order, part in block.texts:
                 pieces.setdefault(order, []).append(part)
     lines = (" ".join(html.unescape("".join(pieces[order])).split()) for order in sorted(pieces))
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)

@@ -9,6 +9,7 @@ their pieces carry their offset, so every document can be put together again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PACKED_SCHEMA = ("n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>, "
                  "cu_seqlens array<int>, input_ids binary, position_ids binary")
 GOOD_FILL = 0.98
+# White space is encoded in runs of at most this length; the split of a text recurses over longer ones until it fails.
+LONGEST_BLANK = 4096
+LONG_BLANK = re.compile(rf"\s{{{LONGEST_BLANK}}}(?=\s)")
 
 
 @lru_cache(maxsize=2)
@@ -34,6 +38,13 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text, as 16-bit numbers."""
+    cuts = [0, *(m.end() for m in LONG_BLANK.finditer(text)), len(text)] if len(text) > LONGEST_BLANK else [0, len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])]
+    return np.concatenate(parts).astype("<u2")
+
+
 class RoomTree:
     """How many open rows have each amount of room, with the least sufficient room found in log time."""
 
@@ -114,7 +125,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, pad_id: int = 0)
             for part in chunks(batch["text"].fillna("").tolist()):
                 pieces, waiting = waiting, []
                 for doc_id, text in zip(doc_ids[at : at + len(part)], part):
-                    ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
+                    ids = token_ids(encoding, text)
                     pieces += [(doc_id, i, ids[i : i + length]) for i in range(0, len(ids), length)]
                 at += len(part)
                 full = []

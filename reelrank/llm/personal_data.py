@@ -39,6 +39,8 @@ SCORES = {"email": 0.7, "ip": 0.6, "card": 0.7, "phone": 0.5, "iban": 0.7, "nati
 CONTEXT_GAIN = 0.3
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
+# Matches whose positions are added up together.
+RUN = 256
 
 
 def _digits(match: Column) -> Column:
@@ -66,6 +68,32 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _running(rows: Column, at: Column) -> Column:
+    """Where each match begins when the first piece begins at ``at``; copies the list for every match."""
+    zero = F.struct(at.alias("at"), F.array().cast("array<bigint>").alias("starts"))
+    return F.aggregate(rows, zero, lambda acc, s: F.struct(
+        (acc["at"] + s["gap"] + s["size"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + s["gap"])).alias("starts")))["starts"]
+
+
+def _starts(sizes: Column) -> Column:
+    """Where each match begins, from the lengths of all matches and of the gaps before them.
+
+    Works in runs of matches, first over the lengths of runs and then within each, so that time stays in proportion to the text.
+    """
+
+    def in_runs(every: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / RUN).cast("int"))
+        runs = F.transform(firsts, lambda i: F.slice(every, i * RUN + 1, F.lit(RUN)))
+        whole = F.transform(runs, lambda run: F.struct(F.lit(0).cast("bigint").alias("gap"), F.aggregate(
+            run, F.lit(0).cast("bigint"), lambda total, s: total + s["gap"] + s["size"]).alias("size"), run.alias("run")))
+        # The one-element array names the runs, so that they are not built again for each use.
+        return F.flatten(F.flatten(F.transform(F.array(whole), lambda w: F.zip_with(
+            w, _running(w, F.lit(0).cast("bigint")), lambda r, at: _running(r["run"], at)))))
+
+    return F.when(F.size(sizes) <= RUN, _running(sizes, F.lit(0).cast("bigint"))).otherwise(
+        F.flatten(F.transform(F.array(sizes), in_runs)))
+
+
 def find_kind(text: Column, kind: str) -> Column:
     """All valid matches of one kind: array of (start, rank, end, score), positions in code points, end exclusive."""
     pattern = F.lit(PATTERNS[kind])
@@ -73,10 +101,8 @@ def find_kind(text: Column, kind: str) -> Column:
     hint = text.contains(HINTS[kind]) if kind in HINTS else text.rlike("[0-9]{2}|[0-9][ .-][0-9]")
     pieces, hits = F.split(text, PATTERNS[kind]), F.regexp_extract_all(text, pattern, F.lit(0))
     sizes = F.zip_with(F.slice(pieces, 1, F.size(hits)), hits, lambda piece, hit: F.struct(
-        F.length(piece).alias("gap"), F.length(hit).alias("size")))
-    zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
-    starts = F.aggregate(sizes, zero, lambda acc, s: F.struct(
-        (acc["at"] + s["gap"] + s["size"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + s["gap"])).alias("starts")))["starts"]
+        F.length(piece).cast("bigint").alias("gap"), F.length(hit).cast("bigint").alias("size")))
+    starts = _starts(sizes)
     located = F.transform(F.arrays_zip(starts.alias("start"), hits.alias("hit"), pieces.alias("piece")), lambda m: F.struct(
         m["start"].alias("start"), (m["start"] + F.length(m["hit"])).alias("end"), m["hit"].alias("hit"),
         F.lower(F.right(m["piece"], F.lit(CONTEXT_CHARS))).alias("near")))

@@ -1,5 +1,6 @@
 """Deduplication, languages, tokens, personal data, pages and benchmark passages.  All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 
@@ -110,6 +111,43 @@ def test_packing_keeps_every_token(spark):
         assert encoding.decode([t for _, p in sorted(pieces.get(i, [])) for t in p]) == (text or "")
 
 
+def test_packing_of_long_white_space(spark):
+    path, texts = tokenizer("byte_bpe_50k.tiktoken"), [" " * 1_000_000, "a" + "\n" * 9000 + " b", "\t" * 4097]
+    encoding, found = packing.load_encoding(path), {}
+    for row in packing.pack(docs_of(spark, texts), path).collect():
+        ids = np.frombuffer(row.input_ids, "<u2")
+        for doc, offset, a, b in zip(row.doc_ids, row.doc_offsets, row.cu_seqlens, row.cu_seqlens[1:]):
+            found[doc, offset] = ids[a:b].tolist()
+    assert ["".join(encoding.decode([t for key in sorted(found) if key[0] == i for t in found[key]])) for i in range(3)] == texts
+
+
+def test_packing_is_a_best_fit():
+    chance = random.Random(9)
+    for _ in range(50):
+        sizes = [chance.randrange(1, 65) for _ in range(chance.randrange(60))]
+        rows = []
+        for piece in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+            fits = [r for r in rows if r[0] >= sizes[piece]]
+            row = min(fits, key=lambda r: r[0]) if fits else [64]
+            rows += [] if fits else [row]
+            row[0] -= sizes[piece]
+        found = packing.best_fit(sizes, 64)
+        assert sorted(i for row in found for i in row) == list(range(len(sizes)))
+        assert sorted(64 - sum(sizes[i] for i in row) for row in found) == sorted(r[0] for r in rows)
+
+
+def test_personal_data_in_a_text_full_of_it(spark):
+    # Invented addresses.
+    count = 60_000
+    text = " ".join(f"a{i}@b.example" for i in range(count))
+    row = personal_data.find_personal_data(docs_of(spark, [text])).first()
+    ends = np.cumsum([len(f"a{i}@b.example") + 1 for i in range(count)]) - 1
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    listed = ",".join(f"email:{a}:{b}" for a, b in zip(starts, ends))
+    assert (row.n_email, row.spans) == (count, listed)
+    assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_personal_data(spark):
     # Addresses, numbers and accounts below are invented or public test values.
     texts = ["é a@b.c_d@e.f", "1.2.3.4.5.6.7.8 256.1.1.1", "call +1 (212) 555-0100", "4111 1111 1111 1111 4111 1111 1111 1112x",
@@ -119,8 +157,14 @@ def test_personal_data(spark):
 
 
 @pytest.mark.parametrize("page, expected", [
-    ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>One <b>two<br>three<p>four</article><footer>f</footer>", "T & U\nOne two three\nfour"),
-    ("<article><p>text<div class=ad>buy</div><script>var t='<p>no</p>'</script></article>", "text"), ("", "")])
+    ("<nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>One <b>two<br>three<p>four</article><footer>f</footer>", "T & U\n\nOne two three\n\nfour"),
+    ("<article><p>text<div class=ad>buy</div><script>var t='<p>no</p>'</script></article>", "text"), ("", ""),
+    # The end of the head, and other ends, may be missing.
+    ("<html><head><title>Site</title><meta charset=utf-8><body><article><h1>T</h1><p>text</article>", "T\n\ntext"),
+    ("<article><p>a<select><option>x<p>b</article>", "a\n\nb"),
+    ("<article><p>a</p><p class=\"x>b</p><p title=don't>c</p></article>", "a\n\nb\n\nc"),
+    ("<header>Site</header><article><header><h1>T</h1></header><p>text</article>", "T\n\ntext"),
+    ("<article><p title='a > b'>text</p></article>", "text")])
 def test_main_text_by_markup(page, expected):
     blocks = dom.parse(page)
     assert dom.block_texts(blocks, main_text.decode(blocks, [float(m) for m in dom.is_content(blocks)])) == expected
