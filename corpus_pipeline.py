@@ -12,30 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.context import job_dir
+from reelrank.functions.joins import broadcast_if_small
 from reelrank.llm import bpe, contamination, exact, language, near
+from reelrank.sources.layers import materialize
 from reelrank.sources.tables import read_table
 
+# A text scores the probability of its language against the others; below this it is a mixture, or in none of them.
+LEAST_SCORE = 0.6
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents that are not in a list of ids.  The list is written first, so that a short one goes to the texts instead of these to it."""
+    ids = materialize(dropped.select("doc_id").distinct(), job_dir(docs.sparkSession, "dropped"), "ids")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(*docs.columns)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: those without any letter."""
+    """Drop documents whose text is not clearly in one of the languages that documents are labelled with.
+
+    Texts without any letter are in none.  If no document has a label, there is nothing to tell languages by, and all stay.
+    """
     trees = language.train(docs.where(~language.held_out()))
-    return language.predict(docs, trees).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    if not trees.languages:
+        return docs
+    # Columns of the documents that are named like the prediction step aside for it.
+    own = {c: f"given_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    judged = language.predict(docs.withColumnsRenamed(own), trees)
+    clear = judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).drop("lang_pred", "score")
+    return clear.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(exact.deduplicate(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of equal texts, also where one document is given several times."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = materialize(ids.select("doc_id"), job_dir(spark, "repeated"), "ids")
+    kept = _without(docs, exact.deduplicate(docs).where("not kept"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of texts linked by a similarity of 0.8 or more."""
-    return docs.join(near.near_duplicates(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return _without(docs, near.near_duplicates(docs, percent=80).where("not kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, contamination.find_contamination(docs, read_table(spark, folder, "benchmark")))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
