@@ -31,9 +31,9 @@ WORD_END = "</w>"
 # Other texts are normalised and split by the rules in the vocabulary file, which is slower.
 PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 NOT_PLAIN = re.compile("[^\t-\r -~À-ÖØ-öø-ž]")
-CACHE_WORDS = 300_000
-CHUNK_CHARS = 4_000_000
-MAX_PAIRS = 500_000
+CACHE_WORDS = 150_000
+CHUNK_CHARS = 1_000_000
+MAX_PAIRS = 250_000
 NEVER = 1 << 60
 
 

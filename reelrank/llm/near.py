@@ -32,9 +32,13 @@ from reelrank.llm.repeats import with_owner
 from reelrank.sources.layers import materialize
 
 SHINGLE = 5
+# Bytes of text whose shingles are formed together.
+SLICE = 1 << 19
 MISSED = 1e-4
 LEVELS = (2, 4, 8)
 NODE_LIMIT = 1000
+# A node of longer texts than this, in shingles and on average, counts as one of more texts.
+LONG_TEXT = 4000
 HUBS = 16
 # Size of the hashed table that orders shingles by frequency, and how many of its places a task reports.
 PLACE_BITS = 20
@@ -44,7 +48,7 @@ SKETCH = "owner bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bi
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of every row, sorted; a shorter text is one shingle, one without words has none."""
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, SLICE):
         part = LOWER[data[offsets[a] : offsets[b]]]
         starts, ends, rows = split_words(part, offsets[a : b + 1] - offsets[a])
         words = span_hashes(part, starts, ends)
@@ -204,11 +208,13 @@ def _compare(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame:
 
 def choose_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Where each set is compared: (owner, node) of nodes within the limit, and the members of larger first-level nodes."""
-    rows = classes.select("owner", F.explode("paths").alias("path"))
+    rows = classes.select("owner", "n_shingles", F.explode("paths").alias("path"))
     chosen, crowded = None, None
     for level in range(len(LEVELS)):
         rows = rows.withColumn("node", F.col("path")[level])
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("owner").cast("decimal(38,0)")).alias("members")).where("n > 1")
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.sum("n_shingles") / LONG_TEXT).alias("long_texts"),
+                                         F.sum(F.xxhash64("owner").cast("decimal(38,0)")).alias("members"))
+        sizes = sizes.where("texts > 1").select("node", "members", F.greatest("texts", "long_texts").alias("n"))
         rows = rows.drop("n", "members").join(sizes, "node").checkpoint()
         small = rows.where(F.col("n") <= NODE_LIMIT)
         # Trees often bring the same texts together: one node for each set of members is enough.
@@ -240,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = sketches.checkpoint()
     first = sketches.where("n_shingles > 0").groupBy(*identity).agg(F.min(F.struct("doc_id", "owner")).alias("first"))
     classes = first.select(*identity, F.col("first.doc_id").alias("least_id"), F.col("first.owner").alias("owner")).checkpoint()
-    paths = sketches.join(classes.select("owner"), "owner", "left_semi").select("owner", "paths").dropDuplicates(["owner"])
+    paths = sketches.join(classes.select("owner"), "owner", "left_semi").select("owner", "n_shingles", "paths").dropDuplicates(["owner"])
     places, crowded = choose_nodes(paths)
     links = _compare(texts, places, percent).checkpoint()
     if not crowded.isEmpty():

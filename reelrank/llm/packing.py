@@ -26,6 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PACKED_SCHEMA = ("n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>, "
                  "cu_seqlens array<int>, input_ids binary, position_ids binary")
 GOOD_FILL = 0.98
+PACKED_CHARS = 4_000_000
 # White space is encoded in runs of at most this length; the split of a text recurses over longer ones until it fails.
 LONGEST_BLANK = 4096
 LONG_BLANK = re.compile(rf"\s{{{LONGEST_BLANK}}}(?=\s)")
@@ -122,7 +123,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, pad_id: int = 0)
         encoding, waiting = load_encoding(vocabulary), []
         for batch in batches:
             doc_ids, at = batch["doc_id"].tolist(), 0
-            for part in chunks(batch["text"].fillna("").tolist()):
+            for part in chunks(batch["text"].fillna("").tolist(), PACKED_CHARS):
                 pieces, waiting = waiting, []
                 for doc_id, text in zip(doc_ids[at : at + len(part)], part):
                     ids = token_ids(encoding, text)
