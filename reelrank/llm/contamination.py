@@ -35,8 +35,8 @@ MIN_SHARED = 0.6
 MIN_SHARED_WITH_ANSWER = 0.5
 # Common words agree by chance, so more of them must.
 MIN_SHARED_OF_ALL = 0.8
-# An item with fewer rare words than this share of its words is searched by all of them; each then weighs this at least.
-RARE_SHARE = 0.2
+# An item with fewer rare words than this is searched by all of its words; each then weighs LEAST_WEIGHT at least.
+RARE_WORDS = 5
 LEAST_WEIGHT = 0.5
 BLOCK_ITEMS = 1000
 ROWS_PER_BLOCK = 1024
@@ -178,23 +178,21 @@ def latent_space(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Item:
-    """A benchmark text: the words it is searched by, those of its last sentence, and the share of them that must be found."""
+    """A benchmark text: the words it is searched by, those of its last sentence, the share of them that must be found, and the
+    length of the passages that are compared with it."""
 
     item_id: int
     words: np.ndarray
     answer: np.ndarray
     least: float
+    passage: int
 
     @classmethod
-    def read(cls, item_id: int, text: str, weights: np.ndarray, least: float) -> Item:
+    def read(cls, item_id: int, text: str, weights: np.ndarray, rare: bool) -> Item:
         hashed = lambda t: content(*words_of(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])), weights)[0]
         sentences = [s for s in re.split(r"(?<=[.!?])\s+", text.strip()) if s]
-        return cls(item_id, hashed(text), hashed(sentences[-1] if sentences else ""), least)
-
-    @property
-    def passage(self) -> int:
-        """The length of the passages that are compared with it."""
-        return min(PASSAGE, len(self.words))
+        words, answer = hashed(text), hashed(sentences[-1] if sentences else "")
+        return cls(item_id, words, answer, MIN_SHARED, PASSAGE) if rare else cls(item_id, words, answer, MIN_SHARED_OF_ALL, min(PASSAGE, len(words)))
 
 
 def common_subsequence(words: np.ndarray, text: np.ndarray) -> float:
@@ -230,9 +228,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return found
     rarity, weights = word_weights(texts)
     every = np.maximum(rarity, LEAST_WEIGHT)
-    by_rare = [Item.read(r["item_id"], r["text"], weights, MIN_SHARED) for r in given]
-    by_all = [Item.read(r["item_id"], r["text"], every, MIN_SHARED_OF_ALL) for r in given]
-    enough = [len(rare.words) >= max(PASSAGE, RARE_SHARE * len(item.words)) for rare, item in zip(by_rare, by_all)]
+    by_rare = [Item.read(r["item_id"], r["text"], weights, True) for r in given]
+    by_all = [Item.read(r["item_id"], r["text"], every, False) for r in given]
+    enough = [len(item.words) >= RARE_WORDS for item in by_rare]
     searches = [(weights, [i for i, good in zip(by_rare, enough) if good]), (every, [i for i, good in zip(by_all, enough) if not good and len(i.words)])]
     for used, items in searches:
         vectors = with_zero(latent_space(texts, used)) if items else None

@@ -200,3 +200,20 @@ def test_benchmark_passages(spark):
     texts = [text(80) for _ in range(60)] + [text(33) + " " + items[0][1] + " " + text(20), text(10) + " " + " ".join(changed), None]
     found = contamination.find_contamination(docs_of(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(60, 0), (61, 1)]
+
+
+def test_short_frequent_and_long_benchmark_items(spark):
+    chance = random.Random(12)
+    text = lambda n: " ".join(f"t{chance.randrange(5000)}" for _ in range(n))
+    frequent, long, short = text(30), text(200), "t1 t2, T3!"
+    # A third of the documents hold one item, each with other text around it.
+    texts = [text(40) + " " + frequent + " " + text(40) if i % 3 == 0 else text(110) for i in range(300)]
+    # Of the long item one stretch of 25 words in four is other text.
+    words = long.split()
+    texts.append(" ".join(w if i // 25 % 4 else f"x{i}" for i, w in enumerate(words)))
+    texts += [text(20) + " t1 t2 t3 " + text(20), "t1 t2 t4 t3", "t3 t2 t1", "t1 t2 t3"]
+    items = [(1, frequent), (2, long), (3, short), (4, "t1"), (5, "?!")]
+    found = contamination.find_contamination(docs_of(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    single = {i for i, t in enumerate(texts) if "t1" in t.split()}
+    assert pairs == {(i, 1) for i in range(0, 300, 3)} | {(300, 2), (301, 3), (304, 3)} | {(i, 4) for i in single}
