@@ -61,29 +61,29 @@ def normalize_scores(merged: DataFrame) -> DataFrame:
     )
 
 
+def source_scores(normalized: DataFrame) -> DataFrame:
+    """One row per request and movie: its normalised score in each source (0 where it is missing) and where it was first seen."""
+    parts = [F.coalesce(F.max(F.when(F.col("source") == s, F.col("normalizedScore"))), F.lit(0.0)).alias(s) for s in SOURCES]
+    wide = normalized.groupBy("requestId", "movieId").agg(*parts, F.min(F.struct("firstSeenSource", "firstSeenPosition")).alias("_seen"))
+    return wide.select("requestId", "movieId", *SOURCES, "_seen.*")
+
+
+def weighted_score(weights: dict):
+    """The hybrid score from the columns of ``source_scores``; weights are numbers or columns, added in a fixed order."""
+    score = None
+    for s in SOURCES:
+        term = (F.lit(weights[s]) if isinstance(weights[s], float) else weights[s]) * F.col(s)
+        score = term if score is None else score + term
+    return score
+
+
 def fuse_scores(normalized: DataFrame) -> DataFrame:
     """Weighted sum of a movie's normalised scores per source; missing sources add 0.
 
     Keeps the first-seen tie-break columns alongside the hybrid score.
     """
-    parts = [
-        F.coalesce(F.max(F.when(F.col("source") == s, F.col("normalizedScore"))), F.lit(0.0)).alias(f"_{s}")
-        for s in SOURCES
-    ]
-    fused = normalized.groupBy("requestId", "movieId").agg(
-        *parts,
-        F.min(F.struct("firstSeenSource", "firstSeenPosition")).alias("_seen"),
-    )
-    score = None
-    for s in SOURCES:
-        term = F.lit(SOURCE_WEIGHTS[s]) * F.col(f"_{s}")
-        score = term if score is None else score + term
-    return fused.select(
-        "requestId",
-        "movieId",
-        score.alias("score"),
-        F.col("_seen.firstSeenSource").alias("firstSeenSource"),
-        F.col("_seen.firstSeenPosition").alias("firstSeenPosition"),
+    return source_scores(normalized).select(
+        "requestId", "movieId", weighted_score(SOURCE_WEIGHTS).alias("score"), "firstSeenSource", "firstSeenPosition"
     )
 
 

@@ -105,38 +105,69 @@ def _as_candidates(rows: DataFrame, source: str) -> DataFrame:
     return rows.select("requestId", F.lit(source).alias("source"), F.col("rank").alias("position"), "movieId", "score")
 
 
-def title_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int) -> DataFrame:
-    queries = matching.typed_titles(requests)
-    shared_dir(requests.sparkSession)
-    # Both neighbour branches read the seeds; a reliable checkpoint resolves them once.
-    seeds = matching.resolve_seed(queries, inputs.eligible).select("requestId", "seedId").checkpoint()
+def seeded_candidates(inputs: RecommenderInputs, seeds: DataFrame, top_n: int) -> DataFrame:
+    """Neighbours of each request's seed, and the popularity list: candidates of requests (requestId, seedId; null without a seed)."""
     popular = popularity.popular_movies(inputs.eligible, top_n)
     return (
         _as_candidates(seed_neighbors(inputs, seeds, "content", top_n), "content")
         .unionByName(_as_candidates(seed_neighbors(inputs, seeds, "collaborative", top_n), "collaborative"))
-        .unionByName(_as_candidates(popular_for(queries, popular), "popularity"))
+        .unionByName(_as_candidates(popular_for(seeds, popular), "popularity"))
     )
 
 
-def hybrid_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Candidate rows of every request according to its mode."""
-    has_title = ~is_blank(F.col("title"))
-    has_query = F.col("query").isNotNull() & (F.length("query") > 0)
-    title_mode = requests.where(has_title)
-    query_mode = requests.where(~has_title & has_query)
-    fallback = requests.where(~has_title & ~has_query)
+def title_seeds(inputs: RecommenderInputs, requests: DataFrame) -> DataFrame:
+    """(requestId, seedId) of every request whose title is not blank; null where it resolves to nothing."""
+    shared_dir(requests.sparkSession)
+    # Both neighbour branches read the seeds; a reliable checkpoint resolves them once.
+    return matching.resolve_seed(matching.typed_titles(requests), inputs.eligible).select("requestId", "seedId").checkpoint()
+
+
+def title_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int) -> DataFrame:
+    return seeded_candidates(inputs, title_seeds(inputs, requests), top_n)
+
+
+def _modes():
+    """Whether a request has a title, and whether it has a query."""
+    return ~is_blank(F.col("title")), F.col("query").isNotNull() & (F.length("query") > 0)
+
+
+def untitled_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int) -> DataFrame:
+    """Candidates of requests without a title: semantic ones for a query, else the popularity list."""
+    _, has_query = _modes()
     popular = popularity.popular_movies(inputs.eligible, top_n)
-    parts = [
-        title_candidates(inputs, title_mode, top_n),
-        _as_candidates(popular_for(fallback, popular), "popularity"),
-    ]
+    found = _as_candidates(popular_for(requests.where(~has_query), popular), "popularity")
     if inputs.store is not None and inputs.query_vectors is not None:
-        semantic = semantic_for(inputs, query_mode, max(3 * top_n, 20))
-        parts.append(_as_candidates(semantic, "semantic"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        semantic = semantic_for(inputs, requests.where(has_query), max(3 * top_n, 20))
+        found = found.unionByName(_as_candidates(semantic, "semantic"))
+    return found
+
+
+def hybrid_candidates(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Candidate rows of every request according to its mode."""
+    has_title, _ = _modes()
+    return title_candidates(inputs, requests.where(has_title), top_n).unionByName(untitled_candidates(inputs, requests.where(~has_title), top_n))
+
+
+def answer_requests(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Lists for requests that may name their seed by id: requestId, rank, mode, movieId, title, score.
+
+    ``requests`` has requestId, seedId, title and query.  The first that is given decides the mode: seed, title, query or popular.  A
+    request's seed never appears in its own list.
+    """
+    has_title, has_query = _modes()
+    mode = F.when(F.col("seedId").isNotNull(), "seed").when(has_title, "title").when(has_query, "query").otherwise("popular")
+    moded = requests.select("requestId", "seedId", "title", "query", mode.alias("mode"))
+    given = moded.where("mode = 'seed'").select("requestId", "seedId")
+    typed = title_seeds(inputs, moded.where("mode = 'title'").select("requestId", "title"))
+    seeds = given.unionByName(typed).checkpoint()
+    # Only eligible movies have neighbours; the popularity list of other seeds still leaves them out.
+    known = seeds.join(inputs.eligible.select(F.col("movieId").alias("seedId")), "seedId", "left_semi").select("requestId", F.col("seedId").alias("known"))
+    near = seeded_candidates(inputs, seeds.join(known, "requestId", "left").select("requestId", F.col("known").alias("seedId")), top_n)
+    near = near.join(seeds, "requestId").where(F.col("seedId").isNull() | (F.col("movieId") != F.col("seedId"))).select(*near.columns)
+    found = near.unionByName(untitled_candidates(inputs, moded.where("mode in ('query', 'popular')"), top_n))
+    ranked = fusion.rank_candidates(found).where(F.col("rank") <= top_n)
+    return attach_movies(ranked, inputs.metrics).join(moded.select("requestId", "mode"), "requestId").select(
+        "requestId", "rank", "mode", "movieId", "title", "score")
 
 
 def hybrid_recommend(inputs: RecommenderInputs, requests: DataFrame, top_n: int = TOP_N) -> DataFrame:

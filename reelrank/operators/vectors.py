@@ -134,9 +134,13 @@ def _block_top_k(k: int):
         ids = c["movieId"].to_numpy()
         kk = min(k, len(ids))
         keys = np.round(scores, 9)
-        order = np.lexsort((np.broadcast_to(ids, scores.shape), -keys), axis=1)[:, :kk]
-        rows = np.repeat(np.arange(len(q)), kk)
-        cols = order.reshape(-1)
+        # Only scores at or above the last place are sorted; ties there are settled by id.
+        last = np.partition(keys, len(ids) - kk, axis=1)[:, len(ids) - kk]
+        rows, cols = np.nonzero(keys >= last[:, None])
+        order = np.lexsort((ids[cols], -keys[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, cols = rows[place < kk], cols[place < kk]
         return pd.DataFrame(
             {
                 "requestId": q["requestId"].to_numpy()[rows],

@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.context import job_dir, stable_key
-from reelrank.operators import cleaning, hybrid, metrics, quality, vectors
+from reelrank.operators import cleaning, codes, hybrid, metrics, quality, vectors
 from reelrank.plans.serving import stored_inputs
-from reelrank.sources.layers import materialize, read_layer, write_layer
-from reelrank.sources.raw_scan import scan_csv_export, scan_source
+from reelrank.sources.layers import layer_path, materialize, read_layer, write_layer
+from reelrank.sources.raw_scan import path_exists, scan_csv_export, scan_source
 from reelrank.sources.tables import DATASET_ORDER, RAW_TABLES, RAW_TYPES, REQUIRED_COLUMNS, read_raw, read_table, table_path
 
 
@@ -114,6 +114,20 @@ def run_refresh(
     return spark.createDataFrame(counts, "layer string, tableName string, rowCount bigint")
 
 
+SERVING_TABLES = [("gold", "movie_metrics"), ("gold", "recommendation_features"), ("silver", "ratings"), ("vectors", "movie_vectors")]
+
+
+def serve_requests(spark: SparkSession, root: str, requests: DataFrame, query_vectors: DataFrame) -> DataFrame:
+    """Answer a batch of requests from the layers that a refresh stored under ``root``, and store the answers there (``answers/served``).
+
+    No layer is rebuilt.  Stops with the names of all stored tables that are missing.  See ``hybrid.answer_requests``.
+    """
+    missing = [f"{layer}/{name}" for layer, name in SERVING_TABLES if not path_exists(spark, layer_path(f"{root}/{layer}", name))]
+    if missing:
+        raise FileNotFoundError(f"no stored table under {root}: {', '.join(missing)}")
+    return materialize(hybrid.answer_requests(stored_inputs(spark, root, query_vectors), requests), f"{root}/answers", "served")
+
+
 # -- jobs over a folder of raw tables ------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +158,12 @@ def vector_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_vector_table(spark, read_table(spark, data_dir, "movie_vectors"), mm, root)
 
 
+def compact_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every movie's unit vector in an eighth of its size (``codes``), with the points that codes stand for (``codebook``)."""
+    store, root = vector_store_build(spark, data_dir), job_dir(spark, "compact_vectors", stable_key(data_dir))
+    return materialize(codes.encode(store, codes.learn_codebook(store.select("embedding"), root)), root, "codes")
+
+
 def refresh_and_serve(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild all layers from the raw tables and answer every request from the stored tables."""
     return run_refresh(

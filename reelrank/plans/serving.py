@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.context import job_dir
+from reelrank.context import job_dir, stable_key
 from reelrank.functions.encoders import lexical_vector
 from reelrank.operators import (
     approximate,
     collaborative,
+    confidence,
     content,
+    diversity,
     evaluation,
     fusion,
     hybrid,
@@ -18,14 +22,17 @@ from reelrank.operators import (
     metrics,
     popularity,
     reports,
+    tuning,
     vectors,
 )
 from reelrank.operators.hybrid import RecommenderInputs
 from reelrank.plans.inputs import eligible, features, movie_metrics, requests, silver
-from reelrank.sources.layers import materialize, read_layer
+from reelrank.sources.layers import materialize, read_layer, write_layer
 from reelrank.sources.tables import read_table
 
 TOP_N = 10
+# Requests before this time choose the fusion weights; later ones test the choice.
+TUNED_UNTIL = datetime.datetime(2024, 10, 1, tzinfo=datetime.timezone.utc)
 
 
 def recommender_inputs(spark: SparkSession, data_dir: str, stop_words=None) -> RecommenderInputs:
@@ -233,6 +240,12 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.rank_candidates(_logged_candidates(spark, data_dir))
 
 
+def diverse_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's ranked candidates as a list of ten that are relevant but not all alike."""
+    store = vectors.vector_store(read_table(spark, data_dir, "movie_vectors"), movie_metrics(spark, data_dir))
+    return diversity.diverse_lists(rank_candidates(spark, data_dir), store)
+
+
 # -- hybrid -------------------------------------------------------------------------
 
 def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +300,20 @@ def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluation_summary(offline_evaluation(spark, data_dir))
 
 
+def evaluation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of every evaluation figure per source, with a 95% interval around it."""
+    return confidence.mean_intervals(offline_evaluation(spark, data_dir))
+
+
+def tune_fusion_weights(spark: SparkSession, data_dir: str, until: datetime.datetime = TUNED_UNTIL) -> DataFrame:
+    """Try all combinations of source weights on logged requests, and store the best as ``weights``, one folder per data folder."""
+    root = job_dir(spark, "fusion_weights", stable_key(data_dir))
+    tried = tuning.try_weights(_logged_candidates(spark, data_dir), read_table(spark, data_dir, "relevant_items"), requests(spark, data_dir), until)
+    tried = materialize(tried, root, "tried")
+    write_layer(tried.where("chosen").select(*tuning.COMBINATION), root, "weights")
+    return tried
+
+
 def hybrid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = hybrid_recommend(spark, data_dir).select("requestId", "movieId")
     return evaluation.evaluate(recs, read_table(spark, data_dir, "relevant_items"), ["requestId"])

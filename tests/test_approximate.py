@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.operators.approximate import quantized_vector_search
 from reelrank.plans import serving
 
 CASES = [
@@ -26,3 +27,11 @@ def test_recall_and_exact_scores(spark, sf001, approx, exact, key, other, floor,
     for _, grp in a.groupby(key):
         ordered = grp.sort_values("rank").score.round(9).tolist()
         assert ordered == sorted(ordered, reverse=True)
+
+
+def test_malformed_vectors_drop_out_alone(spark):
+    good = [[1.0, 0.0], [0.6, 0.8], [0.0, 1.0]]
+    bad = [None, [], [1.0], [None, 1.0], [float("nan"), 1.0], [float("inf"), 0.0]]
+    corpus = spark.createDataFrame([(i, f"m{i}", v) for i, v in enumerate(good + bad)], "movieId long, title string, embedding array<float>")
+    queries = spark.createDataFrame(list(enumerate([[1.0, 0.0], *bad])), "requestId long, embedding array<float>")
+    assert [(r.requestId, r.movieId) for r in quantized_vector_search(queries, corpus, 2).orderBy("rank").collect()] == [(0, 0), (0, 1)]

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import collaborative, content, fusion, evaluation, vectors
@@ -107,3 +108,24 @@ def test_normalized_vectors_are_unit_or_zero(spark, sf001):
     out = serving.normalize_vectors(spark, sf001)
     norms = out.select(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)).alias("n")).toPandas().n
     assert ((abs(norms - 1) < 1e-6) | (norms == 0)).all()
+
+
+def test_recommend_by_title_answers_each_kind_of_title(spark, sf001):
+    from reelrank.operators import hybrid, matching
+    from reelrank.plans.serving import recommender_inputs
+
+    inputs = recommender_inputs(spark, sf001)
+    # A title that only one eligible movie has, and that no other contains.
+    known = inputs.eligible.where(F.length("normalizedTitle") > 15).groupBy("normalizedTitle").count().where("count = 1").orderBy("normalizedTitle").first()[0]
+    typed = [(1, f"  {known.upper()} "), (2, known[:-3]), (3, "\u2603" * 9), (4, "   "), (5, None)]
+    requests = spark.createDataFrame([(i, t, None) for i, t in typed], "requestId long, title string, query string")
+    found = {}
+    for r in hybrid.recommend_by_title(inputs, requests).orderBy("requestId", "rank").collect():
+        found.setdefault((r.requestId, r.status), []).append((r.rank, r.movieId, r.title, r.score, r.source))
+    assert found.keys() == {(1, "recommended"), (2, "suggestions"), (3, "not_found")}
+    listed = hybrid.hybrid_recommend(inputs, requests.where("requestId = 1")).orderBy("rank").collect()
+    assert found[1, "recommended"] == [(r.rank, r.movieId, r.title, pytest.approx(r.score), "hybrid") for r in listed] and len(listed) == 10
+    partial = matching.match_partial(matching.typed_titles(requests.where("requestId = 2")), inputs.eligible).orderBy("rank").collect()
+    assert found[2, "suggestions"] == [(r.rank, r.movieId, r.title, None, None) for r in partial]
+    assert known in [title.strip().lower() for _, _, title, _, _ in found[2, "suggestions"]]
+    assert found[3, "not_found"] == [(0, None, None, None, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import cleaning, metrics
 from reelrank.plans.pipelines import run_bronze, run_silver
 from reelrank.operators.quality import QualityError
+from reelrank.streaming.profiles import stream_profiles
 from reelrank.streaming.ratings import stream_gold_metrics, stream_silver_ratings
 
 from .helpers import rows_of
@@ -58,6 +59,23 @@ def test_metrics_stream_equals_batch_metrics(spark, sf001, tmp_path):
     assert rows_of(got) == rows_of(expected.select(*got.columns))
 
 
+def test_live_profiles_equal_batch_preferences_after_restarts(spark, sf001, tmp_path):
+    landing, staged = tmp_path / "landing", tmp_path / "staged"
+    landing.mkdir()
+    source, movies = spark.read.parquet(f"{sf001}/movie_ratings.parquet"), cleaning.clean_movies(spark.read.parquet(f"{sf001}/movie_catalog.parquet"))
+    for i, part in enumerate(_split_ratings(f"{sf001}/movie_ratings.parquet", str(staged), 4)):
+        os.rename(part, landing / os.path.basename(part))
+        if i % 2:
+            # A new query continues where the last one stopped.
+            found = stream_profiles(spark, _stream_from(spark, str(landing)), movies, str(tmp_path / "out"))
+            assert found.where("status = 'lapsed'").count() > 0
+    ratings = cleaning.clean_ratings(source)
+    last = ratings.groupBy("userId").agg(F.max("ratingTimestamp").alias("lastRatedAt"))
+    lapsed = F.col("lastRatedAt") < ratings.agg(F.max("ratingTimestamp")).scalar() - F.expr("interval 180 days")
+    expected = metrics.user_preferences(movies, ratings).join(last, "userId").withColumn("status", F.when(lapsed, "lapsed").otherwise("active"))
+    assert rows_of(found) == rows_of(expected.select(*found.columns))
+
+
 def test_bronze_checks_missing_empty_and_columns(spark, tmp_path):
     good = tmp_path / "movies.csv"
     good.write_text('movieId,title,genres\n1,"""artsy"", x",Drama\n')
