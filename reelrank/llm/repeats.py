@@ -12,6 +12,8 @@ together they form a piece.
 3. What is left are pieces that share their anchor with other, different pieces:
    the edges of repeated passages.  Their tokens are fetched, and an index of the
    caller's kind compares them.
+4. An anchor with very many different pieces, such as one in a passage that a third of all texts hold, would
+   be too much for one task.  The windows of its pieces are compared by hashes, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from reelrank.llm.arrays import (byte_column, byte_values, merge_spans, run_hash
 PIECES = "owner bigint, doc_id bigint, anchor bigint, piece bigint, start bigint, stop bigint, settled boolean"
 EDGES = "anchor bigint, owner bigint, doc_id bigint, start bigint, settled boolean, tokens binary"
 SPANS = "owner bigint, start bigint, stop bigint"
+WINDOWS = "owner bigint, doc_id bigint, start bigint, window bigint"
+# Different pieces of one anchor that an index compares in one task.
+INDEXED_PIECES = 100_000
 
 
 @dataclass(frozen=True)
@@ -138,6 +143,33 @@ def _fetch_tokens(rule: WindowRule) -> Callable:
     return run
 
 
+def _window_hashes(rule: WindowRule) -> Callable:
+    """The hash of every window in the wanted pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = byte_column(batch.column("text"))
+            for i, (owner, pieces) in enumerate(zip(batch.column("owner").to_pylist(), batch.column("wanted").to_pylist())):
+                text = data[offsets[i] : offsets[i + 1]]
+                values, _ = rule.tokens(text, np.array([0, len(text)]))
+                for p in pieces:
+                    hashes = run_hashes(values[p["start"] : p["stop"]], rule.length)
+                    every = np.ones(len(hashes), np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(owner * every), pa.array(p["doc_id"] * every), pa.array(p["start"] + np.arange(len(hashes))),
+                                                      pa.array(hashes.view(np.int64))], names=[c.split()[0] for c in WINDOWS.split(", ")])
+
+    return run
+
+
+def _spread_windows(wanted_texts: DataFrame, rule: WindowRule) -> DataFrame:
+    """Spans of repeated windows in the wanted pieces, found by counting equal hashes."""
+    windows = wanted_texts.mapInArrow(_window_hashes(rule), WINDOWS)
+    seen = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = windows.join(seen, "window")
+    found = found.where("doc_id > first") if rule.earlier_only else found
+    return found.select("owner", "start", (F.col("start") + rule.length).alias("stop"))
+
+
 def with_owner(docs: DataFrame) -> DataFrame:
     """doc_id, text (null as empty) and ``owner``, a hash of both by which results find back to their text."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -170,10 +202,19 @@ def repeated_spans(docs: DataFrame, rule: WindowRule, compare: Callable) -> Data
              .where("settled or needed")
              .select("owner", "doc_id", "anchor", "start", "stop", "settled", "needed")
              .checkpoint())
-    wanted = known.where("needed").groupBy("owner").agg(
-        F.collect_list(F.struct("anchor", "doc_id", "start", "stop", "settled")).alias("wanted"))
-    edges = (docs.join(wanted, "owner").select("owner", "text", "wanted").mapInArrow(_fetch_tokens(rule), EDGES)
+
+    def texts_of(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("owner").agg(F.collect_list(F.struct("anchor", "doc_id", "start", "stop", "settled")).alias("wanted"))
+        return docs.join(wanted, "owner").select("owner", "text", "wanted")
+
+    needed = known.where("needed")
+    crowded = needed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > INDEXED_PIECES).select("anchor").checkpoint()
+    some = not crowded.isEmpty()
+    indexed = needed.join(crowded, "anchor", "left_anti") if some else needed
+    edges = (texts_of(indexed).mapInArrow(_fetch_tokens(rule), EDGES)
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, SPANS))
+    if some:
+        edges = edges.unionByName(_spread_windows(texts_of(needed.join(crowded, "anchor", "left_semi")), rule))
     return (known.where("settled").select("owner", "start", "stop").unionByName(edges)
             .groupBy("owner").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelrank.llm import bpe, contamination, dom, exact, language, main_text, near, packing, personal_data
+from reelrank.llm import bpe, contamination, dom, exact, fm_index, language, main_text, near, packing, personal_data, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, keep_id string, score string, anchor string"
 
@@ -27,6 +27,8 @@ def test_exact_copies(spark):
     rows = {r.doc_id: r for r in exact.deduplicate(docs_of(spark, ["Ab", "aB", None, "", "É", "é"])).collect()}
     assert [(rows[i].keep_id, rows[i].group_size, rows[i].kept) for i in range(6)] == [
         (1, 2, False), (1, 2, True), (3, 2, False), (3, 2, True), (4, 1, True), (5, 1, True)]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert [rows[i].text_sha256 for i in range(6)] == [digest(t) for t in ("ab", "ab", "", "", "É", "é")]
 
 
 def test_cuckoo_index_grows_and_deletes():
@@ -96,7 +98,11 @@ def test_tokens_equal_the_tokenizers_library(spark):
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
     rows = sorted(bpe.encode_and_decode(docs_of(spark, texts), path).collect(), key=lambda r: r.doc_id)
     assert [r.token_ids for r in rows] == expected
-    assert [r.decoded for r in rows] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    decoded = [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    assert [r.decoded for r in rows] == decoded
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, bpe.token_digests(docs_of(spark, texts), path).collect())) == [
+        (i, len(ids), digest(" ".join(map(str, ids))), digest(text)) for i, (ids, text) in enumerate(zip(expected, decoded))]
 
 
 def test_packing_keeps_every_token(spark):
@@ -217,3 +223,12 @@ def test_short_frequent_and_long_benchmark_items(spark):
     pairs = {(r.doc_id, r.item_id) for r in found}
     single = {i for i, t in enumerate(texts) if "t1" in t.split()}
     assert pairs == {(i, 1) for i in range(0, 300, 3)} | {(300, 2), (301, 3), (304, 3)} | {(i, 4) for i in single}
+
+
+def test_no_documents_give_no_rows(spark):
+    none = docs_of(spark, ["a"]).where("false")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    for found in (suffixes.remove_repeats(none), fm_index.remove_repeats(none), exact.deduplicate(none), language.identify(none), near.near_duplicates(none),
+                  packing.pack(none, tokenizer("byte_bpe_50k.tiktoken")), personal_data.find_personal_data(none), main_text.extract(pages),
+                  bpe.token_digests(none, tokenizer("word_bpe_49k.json"))):
+        assert found.count() == 0

@@ -1,12 +1,13 @@
 """Repeated bytes and words against a count of every window.  All texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from reelrank.llm import fm_index, suffixes
+from reelrank.llm import fm_index, repeats, suffixes
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,12 @@ def texts():
     return rows + [(100, None), (101, ""), (102, "a" * 900), (103, "b " * 400), (104, "é" * 150), (5, rows[5][1]), (105, "0" * 199)]
 
 
-def test_bytes(spark, texts):
+@pytest.fixture(params=[repeats.INDEXED_PIECES, 2, 0], ids=["indexed", "some spread", "all spread"])
+def pieces_per_task(request, monkeypatch):
+    monkeypatch.setattr(repeats, "INDEXED_PIECES", request.param)
+
+
+def test_bytes(spark, texts, pieces_per_task):
     raw = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[j : j + 200] for _, b in raw for j in range(len(b) - 199))
     expected = []
@@ -32,12 +38,13 @@ def test_bytes(spark, texts):
         for j in range(len(b) - 199):
             if seen[b[j : j + 200]] > 1:
                 gone[j : j + 200] = b"\1" * 200
-        expected.append((i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone)))))
+        kept = bytes(c for c, g in zip(b, gone) if not g)
+        expected.append((i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()))
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
-    assert sorted(tuple(r)[:4] for r in suffixes.remove_repeats(docs).collect()) == sorted(expected)
+    assert sorted(tuple(r)[:5] for r in suffixes.remove_repeats(docs).collect()) == sorted(expected)
 
 
-def test_words(spark, texts):
+def test_words(spark, texts, pieces_per_task):
     split, first = [(i, (t or "").split()) for i, t in texts], {}
     for i, w in split:
         for j in range(len(w) - 49):
@@ -48,9 +55,10 @@ def test_words(spark, texts):
         for j in range(len(w) - 49):
             if first[tuple(w[j : j + 50])] < i:
                 gone[j : j + 50] = b"\1" * 50
-        expected.append((i, len(w), sum(gone)))
+        kept = " ".join(word for word, g in zip(w, gone) if not g)
+        expected.append((i, len(w), sum(gone), hashlib.sha256(kept.encode()).hexdigest()))
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
-    assert sorted(tuple(r)[:3] for r in fm_index.remove_repeats(docs).collect()) == sorted(expected)
+    assert sorted(tuple(r)[:4] for r in fm_index.remove_repeats(docs).collect()) == sorted(expected)
 
 
 def test_suffix_arrays_find_matches_across_batches():
