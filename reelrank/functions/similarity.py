@@ -1,4 +1,4 @@
-"""Sparse cosine similarity between rows of a long (item, key, weight) table.
+"""Sparse cosine similarity between items, from a long (item, key, weight) table.
 
 Both content similarity (key = term, weight = TF-IDF) and item-based
 collaborative filtering (key = user, weight = normalised rating) are inner
@@ -6,15 +6,27 @@ products of unit vectors stored as long tables.  The product is a join on
 the shared key followed by a sum per pair; the join is salted so that hot
 keys (common terms, heavy users) do not land in a single task, and Spark
 sums partial products on the map side before the pair shuffle.
+
+Where vectors are short and nearly all pairs share a key, as with texts made from one template, that
+join would emit nearly every pair.  ``block_neighbors`` sends blocks of whole vectors to the tasks instead, and
+only each seed's best items of a block leave them.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.joins import spread_join
-from reelrank.functions.topk import score_key, top_k_per_group
+from reelrank.functions.joins import expansion_partitions, spread_join
+from reelrank.functions.topk import SCORE_DECIMALS, score_key, top_k_per_group
+
+# Products formed at a time, and the share of all pairs from which a key counts as common.
+PRODUCTS = 1 << 22
+COMMON_SHARE = 1 / 64
 
 
 def unit_rows(df: DataFrame, item: str, key: str, value: str) -> DataFrame:
@@ -50,6 +62,100 @@ def cosine_pairs(
     )
 
 
+def best_columns(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best columns of each row, by rounded score descending, then id: their rows and columns.
+
+    Only scores at or above a row's last place are sorted.
+    """
+    k = min(k, len(ids))
+    keys = np.round(scores, SCORE_DECIMALS)
+    last = np.partition(keys, len(ids) - k, axis=1)[:, len(ids) - k]
+    rows, cols = np.nonzero(keys >= last[:, None])
+    order = np.lexsort((ids[cols], -keys[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], cols[place < k]
+
+
+def _entries(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and weight of every entry of a block of vectors, ordered by key."""
+    rows = np.repeat(np.arange(len(frame)), frame["keys"].map(len))
+    keys, weights = np.concatenate(frame["keys"].to_numpy()), np.concatenate(frame["weights"].to_numpy())
+    order = np.argsort(keys, kind="stable")
+    return rows[order], keys[order], weights[order]
+
+
+def multiply(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Inner products of all pairs of two blocks of sparse vectors (keys, weights).
+
+    Keys that many pairs share are multiplied as a dense matrix, all others entry by entry.
+    """
+    (lr, lk, lw), (rr, rk, rw) = _entries(left), _entries(right)
+    total = np.zeros((len(left), len(right)))
+    shared = np.intersect1d(lk, rk)
+    if not len(shared):
+        return total
+    sizes = [np.searchsorted(k, shared, "right") - np.searchsorted(k, shared) for k in (lk, rk)]
+    common = shared[sizes[0] * sizes[1] >= COMMON_SHARE * total.size]
+    if len(common):
+        sides = []
+        for rows, keys, weights, n in ((lr, lk, lw, len(left)), (rr, rk, rw, len(right))):
+            here = np.isin(keys, common)
+            side = np.zeros((n, len(common)))
+            side[rows[here], np.searchsorted(common, keys[here])] = weights[here]
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    rare = np.isin(lk, shared) & ~np.isin(lk, common)
+    lr, lk, lw = lr[rare], lk[rare], lw[rare]
+    first = np.searchsorted(rk, lk)
+    partners = np.searchsorted(rk, lk, "right") - first
+    ends, flat = np.cumsum(partners), total.ravel()
+    start = 0
+    while start < len(lk):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PRODUCTS, "right")))
+        n = partners[start:stop]
+        entry = np.repeat(np.arange(start, stop), n)
+        other = first[entry] + np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+        np.add.at(flat, lr[entry] * len(right) + rr[other], lw[entry] * rw[other])
+        start = stop
+    return total
+
+
+def _block_best(k: int):
+    def run(seeds: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if seeds.empty or items.empty:
+            return pd.DataFrame({"seedId": np.zeros(0, np.int64), "movieId": np.zeros(0, np.int64), "score": np.zeros(0)})
+        scores = multiply(seeds, items)
+        seed_ids, ids = seeds["id"].to_numpy(), items["id"].to_numpy()
+        scores[seed_ids[:, None] == ids] = 0
+        rows, cols = best_columns(scores, ids, k)
+        good = scores[rows, cols] > 0
+        rows, cols = rows[good], cols[good]
+        return pd.DataFrame({"seedId": seed_ids[rows], "movieId": ids[cols], "score": scores[rows, cols]})
+
+    return run
+
+
+def block_neighbors(seeds: DataFrame, items: DataFrame, item: str, key: str, k: int, block_rows: int = 1024) -> DataFrame:
+    """Each seed's best items by inner product, at least the ``k`` best of all: (seedId, movieId, score), scores above 0.
+
+    ``seeds`` and ``items`` are unit long tables ``(item, key, w)``.  Vectors must be short: each is copied once for every block of
+    the other side.  Keys are compared by 64-bit hashes.
+    """
+
+    def blocked(rows: DataFrame, name: str, other: str, own: int, others: int) -> DataFrame:
+        whole = rows.groupBy(F.col(item).alias("id")).agg(F.collect_list(F.struct(F.xxhash64(key).alias("k"), "w")).alias("e"))
+        return whole.select("id", F.col("e.k").alias("keys"), F.col("e.w").alias("weights"), F.pmod(F.xxhash64("id"), F.lit(own)).alias(name),
+                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other))
+
+    blocks = [max(1, math.ceil(side.select(item).distinct().count() / block_rows)) for side in (seeds, items)]
+    # The blocks are small and the work between them is not, so their number of partitions is fixed.
+    parts = expansion_partitions(seeds.sparkSession)
+    left = blocked(seeds, "a", "b", *blocks).repartition(parts, "a", "b").groupBy("a", "b")
+    right = blocked(items, "b", "a", *blocks[::-1]).repartition(parts, "a", "b").groupBy("a", "b")
+    return left.cogroup(right).applyInPandas(_block_best(k), "seedId bigint, movieId bigint, score double")
+
+
 def top_neighbors(
     pairs: DataFrame,
     seed_ids: DataFrame,

@@ -7,8 +7,8 @@ Terms are maximal runs of two or more word characters of the lower-cased
 text, minus a caller-supplied stop-word list.
 
 Every document shares the template labels ("title", "genres", ...), so
-their posting lists hold every movie; the similarity join splits such hot
-terms across tasks (see ``functions.joins``).
+nearly all pairs share a term; blocks of whole vectors are compared instead
+of joining on terms (see ``functions.similarity``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.similarity import cosine_pairs, top_neighbors
+from reelrank.functions.similarity import block_neighbors, top_neighbors
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -79,5 +79,4 @@ def content_neighbors(weights: DataFrame, seed_ids: DataFrame, candidates: DataF
     """
     unit = weights.select("movieId", "term", F.col("weight").alias("w"))
     seeds = unit.join(seed_ids.select(F.col("seedId").alias("movieId")), "movieId", "left_semi")
-    pairs = cosine_pairs(seeds, unit, "movieId", "term")
-    return top_neighbors(pairs, seed_ids, candidates, k)
+    return top_neighbors(block_neighbors(seeds, unit, "movieId", "term", k), seed_ids, candidates, k)

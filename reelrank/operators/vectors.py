@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.joins import expansion_partitions
+from reelrank.functions.similarity import best_columns
 from reelrank.functions.text import is_blank, strip_unicode
 from reelrank.functions.topk import score_key, top_k_per_group
 from reelrank.operators.metrics import MOVIE_COLUMNS
@@ -132,15 +134,7 @@ def _block_top_k(k: int):
             )
         scores = qm @ cm.T
         ids = c["movieId"].to_numpy()
-        kk = min(k, len(ids))
-        keys = np.round(scores, 9)
-        # Only scores at or above the last place are sorted; ties there are settled by id.
-        last = np.partition(keys, len(ids) - kk, axis=1)[:, len(ids) - kk]
-        rows, cols = np.nonzero(keys >= last[:, None])
-        order = np.lexsort((ids[cols], -keys[rows, cols], rows))
-        rows, cols = rows[order], cols[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        rows, cols = rows[place < kk], cols[place < kk]
+        rows, cols = best_columns(scores, ids, k)
         return pd.DataFrame(
             {
                 "requestId": q["requestId"].to_numpy()[rows],
@@ -179,9 +173,11 @@ def vector_search(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows
         F.pmod(F.xxhash64("movieId"), F.lit(c_blocks)).cast("int").alias("cb"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     )
+    # Blocks are few and the work between them is not, so adaptive execution must not merge their partitions.
+    parts = expansion_partitions(queries.sparkSession)
     local = (
-        q.groupBy("qb", "cb")
-        .cogroup(c.groupBy("qb", "cb"))
+        q.repartition(parts, "qb", "cb").groupBy("qb", "cb")
+        .cogroup(c.repartition(parts, "qb", "cb").groupBy("qb", "cb"))
         .applyInPandas(_block_top_k(k), "requestId bigint, movieId bigint, title string, score double")
     )
     ranked = top_k_per_group(local, ["requestId"], [score_key("score").desc(), F.col("movieId").asc()], k)

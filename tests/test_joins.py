@@ -38,3 +38,22 @@ def test_expanding_join_uses_explicit_partitions(spark):
     left, right = _skewed(spark)
     joined = spread_join(left, right, ["k"], ["b"], pair_budget=1000)
     assert joined.rdd.getNumPartitions() == expansion_partitions(spark)
+
+
+def test_blocks_of_sparse_vectors_multiply_like_dense_ones(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from reelrank.functions import similarity
+
+    monkeypatch.setattr(similarity, "PRODUCTS", 50)
+    chance = np.random.default_rng(1)
+    for share in (0.0, 0.1, 2.0):
+        monkeypatch.setattr(similarity, "COMMON_SHARE", share)
+        sides, dense = [], []
+        for n in (17, 23):
+            rows = np.where(chance.random((n, 40)) < 0.2, chance.random((n, 40)), 0)
+            rows[:, 0] = 0.5
+            dense.append(rows)
+            sides.append(pd.DataFrame({"keys": [np.flatnonzero(r) * 2**40 for r in rows], "weights": [r[r > 0] for r in rows]}))
+        assert np.allclose(similarity.multiply(*sides), dense[0] @ dense[1].T)
