@@ -87,21 +87,21 @@ def with_zero(vectors: np.ndarray) -> np.ndarray:
     return np.vstack([vectors, np.zeros_like(vectors[:1])])
 
 
-def passages_of(vectors: np.ndarray, buckets: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passages_of(vectors: np.ndarray, buckets: np.ndarray, rows: np.ndarray, size: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of stretches of ``size`` words, with the start and row of each.
 
-    Whole passages begin at every STEP-th word.  Shorter ones, which are to hold a short item and nothing else, begin at every word.
+    Whole passages begin at every STEP-th word.  Shorter ones, which are to hold a short item and nothing else, begin at every word.  A
+    stretch with so few of the ``wanted`` words that no item can be in it is left out.
     """
-    if size == PASSAGE:
-        starts, row = cuts(rows, STEP)
-        sums = stretch_sums(vectors, buckets, starts, STEP)
-        total = sums.copy()
-        for ahead in range(1, PASSAGE // STEP):
-            total[:-ahead] += sums[ahead:] * (row[ahead:] == row[:-ahead])[:, None]
-    else:
-        starts, row = np.arange(len(buckets)), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        padded = np.append(buckets.astype(np.int32), np.int32(len(vectors) - 1))
-        total = sum(vectors[padded[np.where(starts + ahead < rows[row + 1], starts + ahead, len(buckets))]] for ahead in range(size))
+    starts, row = cuts(rows, STEP if size == PASSAGE else 1)
+    stops = np.minimum(starts + size, rows[row + 1])
+    before = np.concatenate([[0], np.cumsum(wanted[buckets])])
+    keep = before[stops] - before[starts] >= MIN_OVERLAP * min(size, len(buckets))
+    starts, row, stops = starts[keep], row[keep], stops[keep]
+    padded = np.append(buckets.astype(np.int32), np.int32(len(vectors) - 1))
+    total = np.zeros((len(starts), vectors.shape[1]), dtype=vectors.dtype)
+    for ahead in range(size):
+        total += vectors[padded[np.where(starts + ahead < stops, starts + ahead, len(buckets))]]
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-12), starts, row
 
 
@@ -256,11 +256,12 @@ def _search(texts: DataFrame, items: list[Item], weights: np.ndarray, vectors: n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, queries, items, holds = shared.value
+        wanted_words = holds.any(axis=0)
         for batch, offset, words, rows in _batches_of_words(batches, weights):
             found: dict[tuple[int, int], tuple] = {}
             buckets = np.append(bucket(words), np.zeros(PASSAGE, np.uint16))
             for size, (of_item, wanted) in queries.items() if len(words) else ():
-                passages, starts, row = passages_of(vectors, buckets[: len(words)], rows, size)
+                passages, starts, row = passages_of(vectors, buckets[: len(words)], rows, size, wanted_words)
                 for at in range(0, len(passages), 4096):
                     cosines = passages[at : at + 4096] @ wanted.T
                     passage, query = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(wanted))
