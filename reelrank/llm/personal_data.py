@@ -90,8 +90,9 @@ def _starts(sizes: Column) -> Column:
         return F.flatten(F.flatten(F.transform(F.array(whole), lambda w: F.zip_with(
             w, _running(w, F.lit(0).cast("bigint")), lambda r, at: _running(r["run"], at)))))
 
-    return F.when(F.size(sizes) <= RUN, _running(sizes, F.lit(0).cast("bigint"))).otherwise(
-        F.flatten(F.transform(F.array(sizes), in_runs)))
+    # Again a one-element array, so that the text is searched once.
+    return F.transform(F.array(sizes), lambda every: F.when(
+        F.size(every) <= RUN, _running(every, F.lit(0).cast("bigint"))).otherwise(in_runs(every)))[0]
 
 
 def find_kind(text: Column, kind: str) -> Column:
