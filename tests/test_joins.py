@@ -57,3 +57,12 @@ def test_blocks_of_sparse_vectors_multiply_like_dense_ones(monkeypatch):
             dense.append(rows)
             sides.append(pd.DataFrame({"keys": [np.flatnonzero(r) * 2**40 for r in rows], "weights": [r[r > 0] for r in rows]}))
         assert np.allclose(similarity.multiply(*sides), dense[0] @ dense[1].T)
+
+
+def test_rows_of_a_join_are_not_gathered_on_the_driver(spark):
+    # Small tables whose rows multiply: Spark takes them for small and would broadcast them.
+    left, right = (spark.range(50).select(F.explode(F.sequence(F.lit(1), F.lit(40))).alias("k"), F.col("id").alias(c)) for c in "ab")
+    plan = spread_join(left, right, ["k"], ["b"], pair_budget=100)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert sum("SortMergeJoin" in line for line in joins) >= 1
+    assert all("LeftOuter, BuildRight" in line for line in joins if "BroadcastHashJoin" in line)
