@@ -26,10 +26,10 @@ def _ship_udf_code_by_value() -> None:
     """
     from pyspark import cloudpickle
 
-    from reelrank.functions import fuzzy
+    from reelrank.functions import blocks, fuzzy, similarity
     from reelrank.operators import approximate, vectors
 
-    for module in (fuzzy, vectors, approximate):
+    for module in (blocks, similarity, fuzzy, vectors, approximate):
         cloudpickle.register_pickle_by_value(module)
 
 

@@ -14,15 +14,14 @@ only each seed's best items of a block leave them.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.joins import expansion_partitions, spread_join
-from reelrank.functions.topk import SCORE_DECIMALS, score_key, top_k_per_group
+from reelrank.functions.blocks import ROW, best_columns, best_partners
+from reelrank.functions.joins import spread_join
+from reelrank.functions.topk import score_key, top_k_per_group
 
 # Products formed at a time, and the share of all pairs from which a key counts as common.
 PRODUCTS = 1 << 22
@@ -62,21 +61,6 @@ def cosine_pairs(
     )
 
 
-def best_columns(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best columns of each row, by rounded score descending, then id: their rows and columns.
-
-    Only scores at or above a row's last place are sorted.
-    """
-    k = min(k, len(ids))
-    keys = np.round(scores, SCORE_DECIMALS)
-    last = np.partition(keys, len(ids) - k, axis=1)[:, len(ids) - k]
-    rows, cols = np.nonzero(keys >= last[:, None])
-    order = np.lexsort((ids[cols], -keys[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    return rows[place < k], cols[place < k]
-
-
 def _entries(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, key and weight of every entry of a block of vectors, ordered by key."""
     rows = np.repeat(np.arange(len(frame)), frame["keys"].map(len))
@@ -122,38 +106,29 @@ def multiply(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
 
 
 def _block_best(k: int):
-    def run(seeds: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if seeds.empty or items.empty:
-            return pd.DataFrame({"seedId": np.zeros(0, np.int64), "movieId": np.zeros(0, np.int64), "score": np.zeros(0)})
+    def run(seeds: pd.DataFrame, items: pd.DataFrame, floor: np.ndarray) -> pd.DataFrame:
         scores = multiply(seeds, items)
         seed_ids, ids = seeds["id"].to_numpy(), items["id"].to_numpy()
-        scores[seed_ids[:, None] == ids] = 0
-        rows, cols = best_columns(scores, ids, k)
-        good = scores[rows, cols] > 0
-        rows, cols = rows[good], cols[good]
-        return pd.DataFrame({"seedId": seed_ids[rows], "movieId": ids[cols], "score": scores[rows, cols]})
+        scores[(scores <= 0) | (seed_ids[:, None] == ids)] = -np.inf
+        rows, cols = best_columns(scores, ids, k, floor)
+        return pd.DataFrame({"seedId": seed_ids[rows], "movieId": ids[cols], "score": scores[rows, cols], ROW: rows})
 
     return run
 
 
+def whole_vectors(rows: DataFrame, item: str, key: str) -> DataFrame:
+    """One row per item: id, keys (64-bit hashes) and weights."""
+    whole = rows.groupBy(F.col(item).alias("id")).agg(F.collect_list(F.struct(F.xxhash64(key).alias("k"), "w")).alias("e"))
+    return whole.select("id", F.col("e.k").alias("keys"), F.col("e.w").alias("weights"))
+
+
 def block_neighbors(seeds: DataFrame, items: DataFrame, item: str, key: str, k: int, block_rows: int = 1024) -> DataFrame:
     """Each seed's best items by inner product, at least the ``k`` best of all: (seedId, movieId, score), scores above 0.
 
-    ``seeds`` and ``items`` are unit long tables ``(item, key, w)``.  Vectors must be short: each is copied once for every block of
-    the other side.  Keys are compared by 64-bit hashes.
+    ``seeds`` and ``items`` are unit long tables ``(item, key, w)``.  Keys are compared by 64-bit hashes.
     """
-
-    def blocked(rows: DataFrame, name: str, other: str, own: int, others: int) -> DataFrame:
-        whole = rows.groupBy(F.col(item).alias("id")).agg(F.collect_list(F.struct(F.xxhash64(key).alias("k"), "w")).alias("e"))
-        return whole.select("id", F.col("e.k").alias("keys"), F.col("e.w").alias("weights"), F.pmod(F.xxhash64("id"), F.lit(own)).alias(name),
-                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other))
-
-    blocks = [max(1, math.ceil(side.select(item).distinct().count() / block_rows)) for side in (seeds, items)]
-    # The blocks are small and the work between them is not, so their number of partitions is fixed.
-    parts = expansion_partitions(seeds.sparkSession)
-    left = blocked(seeds, "a", "b", *blocks).repartition(parts, "a", "b").groupBy("a", "b")
-    right = blocked(items, "b", "a", *blocks[::-1]).repartition(parts, "a", "b").groupBy("a", "b")
-    return left.cogroup(right).applyInPandas(_block_best(k), "seedId bigint, movieId bigint, score double")
+    sides = [whole_vectors(side, item, key) for side in (seeds, items)]
+    return best_partners(*sides, _block_best(k), "seedId bigint, movieId bigint, score double", k, block_rows=block_rows)
 
 
 def top_neighbors(

@@ -1,26 +1,22 @@
 """Vector store, exact k-nearest-neighbour search and semantic reranking.
 
-Exact kNN over ``requests x movies`` is computed block by block: queries
-and corpus vectors are hashed into blocks of bounded size, every (query
-block, corpus block) pair is one cogrouped task that multiplies two dense
-matrices with NumPy and keeps its local top k per query, and a final
-per-request top k merges the block results.  Nothing is broadcast and no
-block holds more than ``block_rows`` vectors of either side, so memory per
-task stays fixed as both tables grow; the total work is the inherent
-queries x corpus product.
+Exact kNN over ``requests x movies`` is computed block by block: each pair of
+a query block and a corpus block is one product of two dense
+matrices with NumPy, of which the local top k per query remain, and a final
+per-request top k merges the block results.  No block holds more than
+``block_rows`` vectors of either side and none is copied (see
+``functions.blocks``), so memory per task stays fixed as both tables grow; the
+total work is the inherent queries x corpus product.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.joins import expansion_partitions
-from reelrank.functions.similarity import best_columns
+from reelrank.functions.blocks import ROW, best_columns, best_partners
 from reelrank.functions.text import is_blank, strip_unicode
 from reelrank.functions.topk import score_key, top_k_per_group
 from reelrank.operators.metrics import MOVIE_COLUMNS
@@ -118,31 +114,23 @@ def _usable(frame: pd.DataFrame, size: int) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def _block_top_k(k: int):
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+    def run(q: pd.DataFrame, c: pd.DataFrame, floor: np.ndarray) -> pd.DataFrame:
         # A malformed vector drops out alone; the length that most corpus vectors have is the right one.
-        if not c.empty:
-            size = int(c["embedding"].map(len, na_action="ignore").mode().iloc[0])
-            (q, qm), (c, cm) = _usable(q, size), _usable(c, size)
-        if q.empty or c.empty:
-            return pd.DataFrame(
-                {
-                    "requestId": pd.Series([], dtype="int64"),
-                    "movieId": pd.Series([], dtype="int64"),
-                    "title": pd.Series([], dtype="object"),
-                    "score": pd.Series([], dtype="float64"),
-                }
-            )
+        q[ROW] = np.arange(len(q))
+        lengths = c["embedding"].map(len, na_action="ignore").mode()
+        (q, qm), (c, cm) = [_usable(side, int(lengths.iloc[0]) if len(lengths) else 0) for side in (q, c)]
+        places, ids = q[ROW].to_numpy(), c["movieId"].to_numpy()
+        rows = cols = np.zeros(0, dtype=np.int64)
         scores = qm @ cm.T
-        ids = c["movieId"].to_numpy()
-        rows, cols = best_columns(scores, ids, k)
-        return pd.DataFrame(
-            {
-                "requestId": q["requestId"].to_numpy()[rows],
-                "movieId": ids[cols],
-                "title": c["title"].to_numpy()[cols],
-                "score": scores[rows, cols],
-            }
-        )
+        if scores.size:
+            rows, cols = best_columns(scores, ids, k, floor[places])
+        return pd.DataFrame({
+            "requestId": q["requestId"].to_numpy()[rows],
+            "movieId": ids[cols],
+            "title": c["title"].to_numpy()[cols],
+            "score": scores[rows, cols],
+            ROW: places[rows],
+        })
 
     return run
 
@@ -156,29 +144,9 @@ def vector_search(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows
     """
     if k < 1:
         raise ValueError("top_k must be at least 1")
-    n_q = queries.count()
-    n_c = corpus.count()
-    q_blocks = max(1, math.ceil(n_q / block_rows))
-    c_blocks = max(1, math.ceil(n_c / block_rows))
-    q = queries.select(
-        "requestId",
-        "embedding",
-        F.pmod(F.xxhash64("requestId"), F.lit(q_blocks)).cast("int").alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("cb"),
-    )
-    c = corpus.select(
-        "movieId",
-        "title",
-        "embedding",
-        F.pmod(F.xxhash64("movieId"), F.lit(c_blocks)).cast("int").alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
-    )
-    # Blocks are few and the work between them is not, so adaptive execution must not merge their partitions.
-    parts = expansion_partitions(queries.sparkSession)
-    local = (
-        q.repartition(parts, "qb", "cb").groupBy("qb", "cb")
-        .cogroup(c.repartition(parts, "qb", "cb").groupBy("qb", "cb"))
-        .applyInPandas(_block_top_k(k), "requestId bigint, movieId bigint, title string, score double")
+    local = best_partners(
+        queries.select("requestId", "embedding"), corpus.select("movieId", "title", "embedding"), _block_top_k(k),
+        "requestId bigint, movieId bigint, title string, score double", k, block_rows=block_rows,
     )
     ranked = top_k_per_group(local, ["requestId"], [score_key("score").desc(), F.col("movieId").asc()], k)
     return ranked.select("requestId", "rank", "movieId", "title", "score")
