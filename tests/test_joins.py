@@ -1,8 +1,12 @@
 """The salted join returns exactly the rows of a plain join, however hot a key is."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions import similarity
 from reelrank.functions.joins import expansion_partitions, key_grid, spread_join
+from reelrank.operators.collaborative import item_neighbors
 
 from .helpers import rows_of
 
@@ -66,3 +70,39 @@ def test_rows_of_a_join_are_not_gathered_on_the_driver(spark):
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert sum("SortMergeJoin" in line for line in joins) >= 1
     assert all("LeftOuter, BuildRight" in line for line in joins if "BroadcastHashJoin" in line)
+
+
+def _sparse(spark, chance, n, keys):
+    dense = np.where(chance.random((n, keys)) < 0.3, chance.random((n, keys)), 0)
+    rows = [(i, k, float(dense[i, k])) for i in range(n) for k in range(keys) if dense[i, k]]
+    return dense, spark.createDataFrame(rows, "movieId long, userId long, w double")
+
+
+@pytest.mark.parametrize("long_vector", [1 << 18, 12])
+def test_neighbours_from_blocks_equal_brute_force_with_and_without_long_vectors(spark, long_vector):
+    dense, items = _sparse(spark, np.random.default_rng(5), 60, 40)
+    found = similarity.block_neighbors(items, items, "movieId", "userId", 4, block_rows=16, long_vector=long_vector).collect()
+    scores = dense @ dense.T
+    np.fill_diagonal(scores, 0)
+    for i, row in enumerate(scores):
+        mine = sorted((-round(r.score, 9), r.movieId) for r in found if r.seedId == i)[:4]
+        assert mine == sorted((-round(s, 9), n) for n, s in enumerate(row) if s > 0)[:4]
+
+
+def test_shortlists_rank_by_rough_weights_and_carry_exact_scores(spark):
+    dense, items = _sparse(spark, np.random.default_rng(6), 50, 30)
+    marked = items.withColumn("rough", F.when(F.col("userId") < 20, F.col("w")).otherwise(0.0))
+    found = similarity.shortlisted_neighbors(marked, marked, "movieId", "userId", 5).collect()
+    rough = dense[:, :20] @ dense[:, :20].T
+    np.fill_diagonal(rough, 0)
+    for i, row in enumerate(rough):
+        mine = {r.movieId: r.score for r in found if r.seedId == i}
+        assert set(mine) == {n for _, n in sorted((-round(s, 9), n) for n, s in enumerate(row) if s > 0)[:5]}
+        assert all(abs(score - dense[i] @ dense[n]) < 1e-12 for n, score in mine.items())
+
+
+def test_co_rated_movies_are_compared_without_a_join_on_the_user(spark):
+    _, items = _sparse(spark, np.random.default_rng(7), 30, 20)
+    ids = items.select("movieId").distinct()
+    plan = item_neighbors(items, ids.withColumnRenamed("movieId", "seedId"), ids, 3)._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and not any("Join" in line and "userId" in line for line in plan.splitlines())
