@@ -40,6 +40,14 @@ def test_stream_reads_part_files_and_ignores_the_time_zone(spark, tmp_path):
     assert ratings.current_ratings(spark.read.parquet(silver)).count() == 3
 
 
+def test_small_files_share_a_batch_and_large_ones_do_not(spark, tmp_path):
+    spark.range(3).repartition(3).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    for turn, (size, sizes) in enumerate((({}, [3]), ({"max_bytes_per_trigger": 1}, [1, 1, 1]))):
+        seen = []
+        ratings.run_stream(ratings.raw_stream(spark, str(tmp_path), "movie_ratings", **size), lambda batch, _: seen.append(batch.count()), f"{tmp_path}/state-{turn}")
+        assert sum(seen) == 3 and len(seen) == len(sizes)
+
+
 def test_late_and_repeated_rows_rewrite_nothing(spark, tmp_path):
     schema, (changes, totals) = "userId long, movieId long, rating double, timestamp long", (f"{tmp_path}/changes", f"{tmp_path}/totals")
     upsert = ratings.RatingUpsert(changes, totals)
