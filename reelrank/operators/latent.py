@@ -23,6 +23,9 @@ from reelrank.sources.layers import materialize, read_layer
 FACTORS = "kind string, id bigint, factors array<double>"
 BLOCK_MOVIES = 1 << 17
 ROWS = 256
+# Movies of the first stretch that is compared with users, and of the longest.
+FIRST_MOVIES = 256
+MOST_MOVIES = 1024
 
 
 def number_ids(ids: DataFrame, root: str, name: str) -> DataFrame:
@@ -93,27 +96,43 @@ def predict(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
 
 
 def _best_unseen(ids: np.ndarray, means: np.ndarray, vectors: np.ndarray, k: int):
-    """The ``k`` movies of a block with most predicted stars for each user, without those the user rated."""
+    """The ``k`` movies of a block with most predicted stars for each user, without those the user rated.
+
+    Movies are in order of id and are compared a stretch at a time.  A later movie loses ties, so only the few that beat a
+    user's last place so far are sorted.
+    """
+    columns = np.vstack([vectors.T, means])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 users = part.column("userId").to_numpy()
-                tastes = part.column("factors").flatten().to_numpy().reshape(len(users), -1)
-                stars = np.clip(means + tastes @ vectors.T, MIN_RATING, MAX_RATING).round(9)
+                tastes = np.column_stack([part.column("factors").flatten().to_numpy().reshape(len(users), -1), np.ones(len(users))])
                 seen = part.column("seen")
-                row = np.repeat(np.arange(len(users)), seen.value_lengths().to_numpy())
+                by = np.repeat(np.arange(len(users)), seen.value_lengths().to_numpy())
                 rated = seen.flatten().to_numpy()
                 place = np.minimum(np.searchsorted(ids, rated), len(ids) - 1)
-                here = ids[place] == rated
-                stars[row[here], place[here]] = -np.inf
-                # Movies are in order of id, so a stable sort leaves ties to the smaller id.
-                best = np.argsort(-stars, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(stars, best, axis=1)
-                good = found > -np.inf
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(users, good.sum(axis=1))), pa.array(ids[best[good]]), pa.array(found[good])], names=["userId", "movieId", "score"])
+                here = np.flatnonzero(ids[place] == rated)
+                here = here[np.argsort(place[here])]
+                by, place = by[here], place[here]
+                row, col, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+                floor, start, size = np.full(len(users), -np.inf), 0, FIRST_MOVIES
+                while start < len(ids):
+                    stars = tastes @ columns[:, start : start + size]
+                    a, b = np.searchsorted(place, [start, start + size])
+                    stars[by[a:b], place[a:b] - start] = -np.inf
+                    r, c = np.divmod(np.flatnonzero(stars > floor[:, None]), stars.shape[1])
+                    if len(r):
+                        row, col = np.concatenate([row, r]), np.concatenate([col, c + start])
+                        score = np.concatenate([score, np.clip(stars[r, c], MIN_RATING, MAX_RATING).round(9)])
+                        order = np.lexsort((col, -score, row))
+                        rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+                        order, last = order[rank < k], order[rank == k - 1]
+                        floor[row[last]] = np.where(score[last] < MAX_RATING, score[last], np.inf)
+                        row, col, score = row[order], col[order], score[order]
+                    start, size = start + size, min(2 * size, MOST_MOVIES)
+                yield pa.RecordBatch.from_arrays([pa.array(users[row]), pa.array(ids[col]), pa.array(score)], names=["userId", "movieId", "score"])
 
     return run
 

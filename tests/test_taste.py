@@ -3,8 +3,10 @@
 import datetime
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,27 @@ def test_taste_vectors_find_what_means_cannot(spark, tmp_path):
     assert error(predicted, "prediction") < 0.5 * error(predicted, "baseline")
 
 
+def test_best_unseen_movies_are_found_without_a_table_of_all_users_and_movies():
+    chance, users, movies, k = np.random.default_rng(4), 256, 40_000, 10
+    ids, means, vectors = np.arange(movies) * 3, chance.normal(3.5, 0.5, movies), chance.normal(0, 0.2, (movies, 4))
+    tastes = chance.normal(0, 1, (users, 4))
+    tastes[0] *= 30  # Many movies reach the top of the scale, so ids decide.
+    seen = [chance.choice(ids, 50, replace=False).tolist() for _ in range(users)]
+    seen[1] = ids[:-3].tolist()
+    batch = pa.RecordBatch.from_pydict({"userId": np.arange(users), "factors": pa.array(list(tastes)), "seen": pa.array(seen, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    found = pa.Table.from_batches(latent._best_unseen(ids, means, vectors, k)(iter([batch]))).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * users * movies / 2
+    for user in range(users):
+        stars = np.clip(means + vectors @ tastes[user], 0.5, 5.0).round(9)
+        stars[np.isin(ids, seen[user])] = -np.inf
+        best = [m for m in np.lexsort((ids, -stars))[:k] if stars[m] > 0]
+        mine = found[found.userId == user].sort_values(["score", "movieId"], ascending=[False, True])
+        assert mine.movieId.tolist() == ids[best].tolist() and np.allclose(mine.score, stars[best])
+
+
 def test_intervals_equal_those_of_many_resamples(spark):
     chance = np.random.default_rng(2)
     figures = {"wide": chance.random((300, 4)).round(1), "same": np.full((20, 4), 0.3), "few": chance.random((5, 4)).round(2)}
