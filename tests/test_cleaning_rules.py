@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import cleaning, metrics, quality
+from reelrank.plans import inputs
 
 MOVIES = "movieId long, title string, genres string"
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -103,3 +104,17 @@ def test_each_quality_rule_stops_the_table(spark, rows, rule):
             quality.raise_on_failures(report, "movies")
     else:
         quality.raise_on_failures(report, "movies")
+
+
+def test_more_ratings_are_cleaned_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(n % 40, n % 7, 0.5 + n % 10 / 2, 1000 + n % 90) for n in range(600)]
+    spark.createDataFrame(rows, RATINGS).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    monkeypatch.setattr(inputs, "TASK_RATINGS", 50)
+    cleaned = inputs.silver(spark, str(tmp_path), "ratings")
+    assert cleaned.rdd.getNumPartitions() == 12
+    best = {}
+    for user, movie, stars, second in rows:
+        best[user, movie, second] = max(stars, best.get((user, movie, second), 0))
+    assert {(r.userId, r.movieId, r.sourceTimestamp): r.rating for r in cleaned.collect()} == best and cleaned.count() == len(best)
+    broken = quality.quality_suite(cleaned, "ratings").where("not passed")
+    assert broken.isEmpty()
